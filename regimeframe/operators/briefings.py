@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,6 +230,14 @@ def briefing_text_stats(stored: DataFrame) -> DataFrame:
 TextClient = Callable[[str], str]
 
 
+def _ship_by_value(func: Callable) -> None:
+    """Serialise the client's module with the task, so workers need not have it installed."""
+    module = sys.modules.get(getattr(func, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        if not module.__name__.startswith(("pyspark", "pandas", "numpy")):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def generate_text(
     prompts: DataFrame, client_factory: Callable[[], TextClient], partitions: int | None = None
 ) -> DataFrame:
@@ -238,6 +248,7 @@ def generate_text(
     so callers should generate only for stale entities and store the result once.
     """
     df = prompts if partitions is None else prompts.repartition(partitions, ENTITY)
+    _ship_by_value(client_factory)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()

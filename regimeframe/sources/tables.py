@@ -75,3 +75,53 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
+
+
+def bucket_of(col: str, buckets: int):
+    """Bucket number of a key column, stable across runs."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table folder exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    keys: list[str],
+    bucket_key: str,
+    buckets: int = 64,
+) -> None:
+    """Insert or replace ``rows`` by ``keys`` in a Parquet table partitioned by key bucket.
+
+    Only buckets that receive rows are rewritten (dynamic partition overwrite); every other
+    file stays untouched. The merged buckets are checkpointed to the session's
+    ``spark.checkpoint.dir`` before the write, so the write never reads the files it replaces
+    and a lost executor recomputes from the checkpoint.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
+    if table_exists(spark, path):
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
+        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    else:
+        merged = rows
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`upsert`, without its bucket column."""
+    return spark.read.parquet(path).drop("bucket")
