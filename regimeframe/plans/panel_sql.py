@@ -1,11 +1,33 @@
 """Reference SQL (DuckDB dialect) for the panel jobs, used by the test suite as an oracle.
 
-The tables are registered as views under their own names. Each statement is built from shared
+The tables are registered as views under their own names. Statements are built from shared
 common table expressions that restate the panel definition independently of the Spark code.
 """
 
-# Valid observations, the monthly panel and the enriched panel as common table expressions.
-PANEL_CTES = """
+from __future__ import annotations
+
+OBSERVATION_COLUMNS = (
+    "spread_3m10y", "spread_2y10y", "cpi_index", "core_cpi_index", "pce_index",
+    "unemployment", "gdp_yoy", "breakeven_5y", "recession_prob",
+)
+YIELD_COLUMNS = ("y_3m", "y_5y", "y_10y", "y_30y")
+
+RUN = "PARTITION BY entity_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def r(expr: str, digits: int) -> str:
+    """Round to the decimal nearest the exact binary value (C printf), normalising -0.0."""
+    return f"(CAST(printf('%.{digits}f', {expr}) AS DOUBLE) + 0.0)"
+
+
+def panel_ctes(obs_filter: str = "TRUE", yields: bool = True) -> str:
+    """CTEs valid, cells, calendar, yields and panel; ``obs_filter`` restricts observations (alias o)."""
+    pivot = ",\n        ".join(f"max(value) FILTER (WHERE name = '{c}') AS {c}" for c in OBSERVATION_COLUMNS)
+    ypivot = ",\n        ".join(f"max(close) FILTER (WHERE name = '{c}') AS {c}" for c in YIELD_COLUMNS)
+    cols = ", ".join(f"c.{c}" for c in OBSERVATION_COLUMNS)
+    ycols = (", " + ", ".join(f"y.{c}" for c in YIELD_COLUMNS)) if yields else ""
+    yjoin = "LEFT JOIN yields y ON y.entity_id = k.entity_id AND y.period = k.period" if yields else ""
+    return f"""
 names AS (
     SELECT series_id, name FROM series_catalog WHERE kind IN ('macro', 'market')
 ),
@@ -13,25 +35,17 @@ valid AS (
     SELECT o.entity_id, n.name, timezone('UTC', o.obs_ts) AS ts, o.value, o.seq
     FROM observations o JOIN names n ON o.series_id = n.series_id
     WHERE o.value IS NOT NULL AND NOT isnan(o.value)
-      AND o.obs_ts >= TIMESTAMPTZ '1990-01-01 00:00:00+00'
+      AND o.obs_ts >= TIMESTAMPTZ '1990-01-01 00:00:00+00' AND ({obs_filter})
 ),
 ranked AS (
     SELECT entity_id, name, CAST(date_trunc('month', ts) AS DATE) AS period, value,
-           row_number() OVER (PARTITION BY entity_id, name, CAST(date_trunc('month', ts) AS DATE)
+           row_number() OVER (PARTITION BY entity_id, name, date_trunc('month', ts)
                               ORDER BY ts DESC, seq DESC) AS rn
     FROM valid
 ),
 cells AS (
     SELECT entity_id, period,
-        max(value) FILTER (WHERE name = 'spread_3m10y') AS spread_3m10y,
-        max(value) FILTER (WHERE name = 'spread_2y10y') AS spread_2y10y,
-        max(value) FILTER (WHERE name = 'cpi_index') AS cpi_index,
-        max(value) FILTER (WHERE name = 'core_cpi_index') AS core_cpi_index,
-        max(value) FILTER (WHERE name = 'pce_index') AS pce_index,
-        max(value) FILTER (WHERE name = 'unemployment') AS unemployment,
-        max(value) FILTER (WHERE name = 'gdp_yoy') AS gdp_yoy,
-        max(value) FILTER (WHERE name = 'breakeven_5y') AS breakeven_5y,
-        max(value) FILTER (WHERE name = 'recession_prob') AS recession_prob
+        {pivot}
     FROM ranked WHERE rn = 1 GROUP BY entity_id, period
 ),
 calendar AS (
@@ -43,8 +57,7 @@ calendar AS (
 bar_ranked AS (
     SELECT b.entity_id, c.name, CAST(date_trunc('month', timezone('UTC', b.bar_ts)) AS DATE) AS period,
            b.close,
-           row_number() OVER (PARTITION BY b.entity_id, c.name,
-                                           CAST(date_trunc('month', timezone('UTC', b.bar_ts)) AS DATE)
+           row_number() OVER (PARTITION BY b.entity_id, c.name, date_trunc('month', timezone('UTC', b.bar_ts))
                               ORDER BY b.bar_ts DESC, b.seq DESC) AS rn
     FROM market_bars b JOIN series_catalog c ON b.ticker = c.series_id AND c.kind = 'yield'
     WHERE b.close IS NOT NULL AND NOT isnan(b.close)
@@ -52,28 +65,24 @@ bar_ranked AS (
 ),
 yields AS (
     SELECT entity_id, period,
-        max(close) FILTER (WHERE name = 'y_3m') AS y_3m,
-        max(close) FILTER (WHERE name = 'y_5y') AS y_5y,
-        max(close) FILTER (WHERE name = 'y_10y') AS y_10y,
-        max(close) FILTER (WHERE name = 'y_30y') AS y_30y
+        {ypivot}
     FROM bar_ranked WHERE rn = 1 GROUP BY entity_id, period
 ),
 panel AS (
-    SELECT k.entity_id, k.period,
-           c.spread_3m10y, c.spread_2y10y, c.cpi_index, c.core_cpi_index, c.pce_index,
-           c.unemployment, c.gdp_yoy, c.breakeven_5y, c.recession_prob,
-           y.y_3m, y.y_5y, y.y_10y, y.y_30y
+    SELECT k.entity_id, k.period, {cols}{ycols}
     FROM calendar k
     LEFT JOIN cells c ON c.entity_id = k.entity_id AND c.period = k.period
-    LEFT JOIN yields y ON y.entity_id = k.entity_id AND y.period = k.period
-),
+    {yjoin}
+)"""
+
+
+ENRICHED_CTES = f"""
 filled_levels AS (
     SELECT *,
-        last_value(cpi_index IGNORE NULLS) OVER w_run AS f_cpi,
-        last_value(core_cpi_index IGNORE NULLS) OVER w_run AS f_core,
-        last_value(pce_index IGNORE NULLS) OVER w_run AS f_pce
+        last_value(cpi_index IGNORE NULLS) OVER ({RUN}) AS f_cpi,
+        last_value(core_cpi_index IGNORE NULLS) OVER ({RUN}) AS f_core,
+        last_value(pce_index IGNORE NULLS) OVER ({RUN}) AS f_pce
     FROM panel
-    WINDOW w_run AS (PARTITION BY entity_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 rates AS (
     SELECT *,
@@ -103,7 +112,7 @@ enriched AS (
         lag(gdp_yoy, 3) OVER w AS gdp_yoy_lag3,
         cpi_yoy - breakeven_5y AS breakeven_gap,
         inversion_flag,
-        CAST(rn - coalesce(max(CASE WHEN inversion_flag = 0 THEN rn END) OVER w_run, 0) AS INTEGER)
+        CAST(rn - coalesce(max(CASE WHEN inversion_flag = 0 THEN rn END) OVER ({RUN}), 0) AS INTEGER)
             AS inversion_duration,
         CASE
             WHEN coalesce(spread_3m10y < CAST(-0.3 AS DOUBLE), false)
@@ -117,18 +126,19 @@ enriched AS (
             ELSE 'Deflation'
         END AS regime
     FROM rates
-    WINDOW w AS (PARTITION BY entity_id ORDER BY period),
-           w_run AS (PARTITION BY entity_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-"""
+    WINDOW w AS (PARTITION BY entity_id ORDER BY period)
+)"""
+
+# Base CTEs of every statement over the enriched panel.
+PANEL_CTES = panel_ctes()
+ENRICHED = "WITH" + PANEL_CTES + "," + ENRICHED_CTES
 
-MONTHLY_PANEL_SQL = "WITH" + PANEL_CTES + "SELECT * FROM panel"
+MONTHLY_PANEL_SQL = "WITH" + PANEL_CTES + "\nSELECT * FROM panel"
 
-ENRICHED_PANEL_SQL = "WITH" + PANEL_CTES + "SELECT * FROM enriched"
+ENRICHED_PANEL_SQL = ENRICHED + "\nSELECT * FROM enriched"
 
 CURRENT_REGIME_SLICE_SQL = (
-    "WITH"
-    + PANEL_CTES
+    ENRICHED
     + """
 SELECT entity_id, period, regime, cpi_yoy, gdp_yoy, inversion_duration
 FROM enriched
