@@ -267,3 +267,68 @@ def generate_text(
 
     schema = f"{ENTITY} bigint, regime_date date, text string, error string"
     return df.select(ENTITY, "regime_date", "prompt").mapInPandas(call, schema)
+
+
+def _indicator_struct() -> Column:
+    from regimeframe.sources.schemas import INDICATORS
+
+    return F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in INDICATORS.fields])
+
+
+def assemble_briefings(
+    calls: DataFrame,
+    snapshot: DataFrame,
+    views: DataFrame,
+    texts: DataFrame,
+    generated_at: Column,
+) -> DataFrame:
+    """Briefing rows in the stored layout for the entities in ``calls``.
+
+    ``calls``: (entity, regime_date, dominant, confidence, probs); ``texts``: (entity, text).
+    The narrative is the generated text, or the fallback sentences when generation failed or
+    returned nothing. Implications are the called regime's asset views in order.
+    """
+    implications = bounded_broadcast(
+        regime_view_lists(views).select(F.col("regime").alias("dominant"), F.col("views").alias("implications"))
+    )
+    joined = (
+        calls.join(snapshot, ENTITY, "left")
+        .join(texts.select(ENTITY, "text"), ENTITY, "left")
+        .join(implications, "dominant", "left")
+    )
+    generated = F.when(F.length(F.coalesce(F.col("text"), F.lit(""))) > 0, F.col("text"))
+    return joined.select(
+        ENTITY,
+        "regime_date",
+        "dominant",
+        "confidence",
+        "probs",
+        F.coalesce(generated, fallback_text()).alias("narrative"),
+        F.when(F.col("date").isNotNull(), _indicator_struct()).alias("indicators"),
+        F.coalesce("implications", F.array().cast("array<struct<asset:string,view:string>>")).alias("implications"),
+        generated_at.alias("generated_at"),
+    )
+
+
+def refresh_briefings(
+    current: DataFrame,
+    stored: DataFrame,
+    snapshot: DataFrame,
+    views: DataFrame,
+    client_factory: Callable[[], TextClient],
+    force: bool = False,
+    generated_at: Column | None = None,
+) -> DataFrame:
+    """The briefing table after one refresh: new briefings for stale entities, the rest reused.
+
+    Only stale entities reach the text service; their stored rows are replaced, every other
+    stored row is kept as it was. Write the result to a new location: the stored briefings
+    are an input of the same plan.
+    """
+    stale = stale_briefings(current, stored, force)
+    prompts = build_prompts(stale, current, snapshot, views)
+    texts = generate_text(prompts, client_factory)
+    calls = stale.select(ENTITY, "regime_date").join(current.select(ENTITY, "dominant", "confidence", "probs"), ENTITY)
+    fresh = assemble_briefings(calls, snapshot, views, texts, generated_at if generated_at is not None else F.current_timestamp())
+    kept = stored.join(stale.select(ENTITY), ENTITY, "left_anti")
+    return kept.select(*fresh.columns).unionByName(fresh)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, PERIOD
 from regimeframe.operators import briefings, evaluate, panels, scores
-from regimeframe.plans.matrix import feature_matrix
+from regimeframe.plans.matrix import matrix_rows
 from regimeframe.plans.panel import enriched_from_tables
 from regimeframe.sources.tables import Tables
 
@@ -43,7 +43,7 @@ def classification_report(spark: SparkSession, root: str, split_date=None) -> Da
 
     split_date = split_date or SPLIT_DATE
     tables = Tables(spark, root)
-    matrix = feature_matrix(spark, root).filter(F.col(PERIOD) >= F.lit(split_date))
+    matrix = matrix_rows(spark, root).filter(F.col(PERIOD) >= F.lit(split_date))
     pairs = matrix.select(ENTITY, PERIOD, F.col("regime").alias("actual")).join(
         stored_calls(tables.model_scores), [ENTITY, PERIOD]
     )
@@ -53,7 +53,7 @@ def classification_report(spark: SparkSession, root: str, split_date=None) -> Da
 def validate_periods(spark: SparkSession, root: str) -> DataFrame:
     """Stored model calls at known periods against the expected regime."""
     tables = Tables(spark, root)
-    keys = feature_matrix(spark, root).select(ENTITY, PERIOD)
+    keys = matrix_rows(spark, root).select(ENTITY, PERIOD)
     return evaluate.validate_periods(
         keys.select(ENTITY).distinct(), tables.known_periods, keys, stored_calls(tables.model_scores)
     )
@@ -115,3 +115,19 @@ def generate_briefing_text(
     """Prompts of the stale economies sent to a text service; reply or error per economy."""
     prompts = build_prompts(spark, root)
     return briefings.generate_text(prompts, client_factory)
+
+
+def briefing_refresh(
+    spark: SparkSession, root: str, client_factory: Callable[[], briefings.TextClient], force: bool = False
+) -> DataFrame:
+    """One incremental refresh of the briefing table, written to a new run folder."""
+    from regimeframe.plans.panel import write_table
+    from regimeframe.sources.tables import workspace
+
+    tables = Tables(spark, root)
+    current = scores.current_prediction(tables.model_scores)
+    snapshot = panels.indicator_snapshot(enriched_from_tables(tables))
+    table = briefings.refresh_briefings(
+        current, tables.stored_briefings, snapshot, tables.asset_views, client_factory, force
+    )
+    return write_table(table, f"{workspace(spark, 'briefings')}/briefings")

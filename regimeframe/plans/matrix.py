@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from regimeframe.config import ENTITY, MODEL_FEATURES, PERIOD, SPLIT_DATE
 from regimeframe.operators import prepare
 from regimeframe.plans.panel import enriched_from_tables, write_table
-from regimeframe.sources.tables import Tables, workspace
+from regimeframe.sources.tables import Tables, materialize, workspace
 
 
 def matrix_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """The enriched panel and the model features present in it."""
-    enriched = enriched_from_tables(Tables(spark, root))
+    """The enriched panel, checkpointed because several statistics jobs read it, and the
+    model features present in it."""
+    enriched = materialize(enriched_from_tables(Tables(spark, root)))
     return enriched, prepare.present_features(enriched, MODEL_FEATURES)
 
 
@@ -33,6 +34,13 @@ def build_matrix(
     return prepare.apply_scaling(kept, scaling), scaling
 
 
+def matrix_rows(spark: SparkSession, root: str) -> DataFrame:
+    """(entity, period, regime) of the rows that enter the model matrix, without scaling."""
+    enriched = enriched_from_tables(Tables(spark, root))
+    features = prepare.present_features(enriched, MODEL_FEATURES)
+    return prepare.kept_rows(enriched, features).select(ENTITY, PERIOD, "regime")
+
+
 def drop_sparse_rows(spark: SparkSession, root: str) -> DataFrame:
     """Whether each economy-month has enough features to enter the model matrix."""
     enriched, features = matrix_inputs(spark, root)
@@ -85,9 +93,9 @@ def feature_matrix_fit_before(spark: SparkSession, root: str, split_date: dt.dat
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
     """Training and hold-out label counts of the model matrix."""
-    return prepare.split_counts(feature_matrix(spark, root))
+    return prepare.split_counts(matrix_rows(spark, root))
 
 
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes of the regime labels in the model matrix."""
-    return prepare.encode_labels(feature_matrix(spark, root))
+    return prepare.encode_labels(matrix_rows(spark, root))

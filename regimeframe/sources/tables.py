@@ -56,25 +56,36 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
-def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-    The folder is read from ``spark.checkpoint.dir``; the library never picks a machine-local
-    folder itself. Each run gets a new sub-folder, so a run never touches another run's files.
+    The library never picks a machine-local folder itself.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
-    return f"{base.rstrip('/')}/regimeframe/{job}/{uuid.uuid4().hex}"
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
+    return base.rstrip("/")
+
+
+def workspace(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under the shared folder; runs never share files."""
+    return f"{shared_folder(spark)}/regimeframe/{job}/{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the session's ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
+    """Point ``DataFrame.checkpoint`` at the shared folder if the context has none yet."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame reused by several jobs, cutting its lineage.
+
+    The data lands in the shared checkpoint folder, so a lost executor does not force the
+    whole upstream plan to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def bucket_of(col: str, buckets: int):
