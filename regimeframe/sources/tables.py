@@ -117,6 +117,8 @@ def upsert(
     and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(spark)
+    if rows.isEmpty():
+        return
     rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
     if table_exists(spark, path):
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
