@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All of them stay inside Spark's generated code."""
 
 from regimeframe.functions.dates import month_name_year, utc_month_start, utc_timestamp
-from regimeframe.functions.numeric import number_text, round_half_even
+from regimeframe.functions.numeric import number_text, round_half_even, safe_number
 from regimeframe.functions.text import count_char, strip_whitespace
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "month_name_year",
     "number_text",
     "round_half_even",
+    "safe_number",
     "strip_whitespace",
     "utc_month_start",
     "utc_timestamp",

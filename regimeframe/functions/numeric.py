@@ -46,3 +46,12 @@ def number_text(col: Column | str) -> Column:
     """Write a double as a short decimal that reads back to the same value (98.3, 0.0, -0.16)."""
     x = F.col(col) if isinstance(col, str) else col
     return x.cast("string")
+
+
+def safe_number(col: Column | str, digits: int = 2, fallback: float | None = 0.0) -> Column:
+    """A value as a rounded double; text is parsed, and missing, NaN or unparsable gives ``fallback``."""
+    x = F.col(col) if isinstance(col, str) else col
+    as_double = x.try_cast("double")
+    cleaned = F.nanvl(as_double, F.lit(None).cast("double"))
+    rounded = round_half_even(cleaned, digits)
+    return rounded if fallback is None else F.coalesce(rounded, F.lit(float(fallback)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimeframe.config import AS_OF, ENTITY, OBSERVATION_COLUMNS, PERIOD, START, YIELD_COLUMNS
@@ -44,11 +44,7 @@ def complete_calendar(valid: DataFrame) -> DataFrame:
     """
     months = valid.select(ENTITY, "name", utc_month_start("obs_ts").alias(PERIOD)).distinct()
     per_month = months.groupBy(ENTITY, PERIOD).agg(F.count(F.lit(1)).cast("int").alias("n_series"))
-    return (
-        calendar_of(per_month)
-        .join(per_month, [ENTITY, PERIOD], "left")
-        .select(ENTITY, PERIOD, F.coalesce(F.col("n_series"), F.lit(0)).alias("n_series"))
-    )
+    return fill_calendar(per_month, ["n_series"], fill={"n_series": 0}).select(ENTITY, PERIOD, "n_series")
 
 
 def calendar_of(monthly: DataFrame) -> DataFrame:
@@ -118,6 +114,45 @@ def monthly_yield_cells(bars: DataFrame, catalog: DataFrame, as_of: dt.date = AS
     )
 
 
+def fill_calendar(
+    cells: DataFrame, columns: list[str], flag: str | None = None, fill: dict | None = None
+) -> DataFrame:
+    """Complete each entity's months with no gap, without a join.
+
+    ``cells`` holds one row per (entity, month) with data. When ``flag`` names a boolean
+    column, the calendar spans only the months where it is true and other months outside that
+    span are dropped. Missing months between consecutive rows are generated from
+    ``sequence()`` in the same per-entity window; their columns are null, or the literal
+    given in ``fill``.
+    """
+    fill = fill or {}
+    w = Window.partitionBy(ENTITY).orderBy(PERIOD)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = cells
+    if flag is not None:
+        rows = rows.withColumns(
+            {
+                "_lo": F.min(F.when(F.col(flag), F.col(PERIOD))).over(whole),
+                "_hi": F.max(F.when(F.col(flag), F.col(PERIOD))).over(whole),
+            }
+        ).filter(F.col(PERIOD).between(F.col("_lo"), F.col("_hi")))
+    schema = {f.name: f.dataType for f in cells.schema.fields}
+    rows = rows.withColumn("_next", F.lead(PERIOD).over(w))
+    nxt = F.col("_next")
+    gap_months = F.when(
+        nxt > F.add_months(PERIOD, 1),
+        F.sequence(F.add_months(PERIOD, 1), F.add_months(nxt, -1), F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+    this = F.struct(F.col(PERIOD).alias(PERIOD), *[F.col(c).alias(c) for c in columns])
+    gaps = F.transform(
+        gap_months,
+        lambda d: F.struct(
+            d.alias(PERIOD), *[F.lit(fill.get(c)).cast(schema[c]).alias(c) for c in columns]
+        ),
+    )
+    return rows.select(ENTITY, F.inline(F.concat(F.array(this), gaps)))
+
+
 def monthly_panel(
     observations: DataFrame,
     bars: DataFrame | None,
@@ -130,11 +165,27 @@ def monthly_panel(
     The calendar runs from each entity's first to its last month holding any observation;
     empty months stay null. Yield closes attach by (entity, month); yield months outside the
     calendar are dropped. Without ``bars`` the panel has only the observation columns.
+
+    Observations and bars go through one aggregation keyed by (entity, month) that resamples
+    and pivots at once, and one per-entity window that trims and completes the calendar, so
+    the raw tables are scanned once and nothing is joined.
     """
-    cells = monthly_observation_cells(valid_observations(observations, catalog, start))
-    panel = calendar_of(cells).join(cells, [ENTITY, PERIOD], "left")
     columns = list(OBSERVATION_COLUMNS)
+    rows = valid_observations(observations, catalog, start).select(
+        ENTITY, "name", F.col("obs_ts").alias("_ts"), "seq", "value", F.lit(True).alias("_obs")
+    )
     if bars is not None:
-        panel = panel.join(monthly_yield_cells(bars, catalog, as_of), [ENTITY, PERIOD], "left")
+        closes = yield_bars(bars, catalog, as_of).select(
+            ENTITY, "name", F.col("bar_ts").alias("_ts"), "seq", F.col("close").alias("value"), F.lit(False).alias("_obs")
+        )
+        rows = rows.unionByName(closes)
         columns += list(YIELD_COLUMNS)
-    return panel.select(ENTITY, PERIOD, *columns)
+    cells = (
+        rows.withColumn(PERIOD, utc_month_start("_ts"))
+        .groupBy(ENTITY, PERIOD)
+        .agg(
+            *[_latest("value", ("_ts", "seq"), c).alias(c) for c in columns],
+            F.max("_obs").alias("_has_obs"),
+        )
+    )
+    return fill_calendar(cells, columns, flag="_has_obs").select(ENTITY, PERIOD, *columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, PERIOD, YIELD_COLUMNS, PanelRules
-from regimeframe.functions import month_name_year, round_half_even
+from regimeframe.functions import month_name_year, round_half_even, safe_number
 from regimeframe.operators.profile import latest_value
 from regimeframe.operators.rules import risk_level, threshold_signal
 from regimeframe.operators.windows import by_entity, carried, inversion_months
@@ -157,7 +157,7 @@ def indicator_snapshot(enriched: DataFrame) -> DataFrame:
     )
 
     def r2(c: str):
-        return F.coalesce(round_half_even(c, 2), F.lit(0.0)).alias(c)
+        return safe_number(c, 2, 0.0).alias(c)
 
     return per_entity.select(
         ENTITY,

@@ -11,6 +11,7 @@ from regimeframe.config import ENTITY, PERIOD
 from regimeframe.operators import briefings, evaluate, panels, scores
 from regimeframe.plans.matrix import matrix_rows
 from regimeframe.plans.panel import enriched_from_tables
+from regimeframe.sources import exchange
 from regimeframe.sources.tables import Tables
 
 
@@ -130,4 +131,7 @@ def briefing_refresh(
     table = briefings.refresh_briefings(
         current, tables.stored_briefings, snapshot, tables.asset_views, client_factory, force
     )
-    return write_table(table, f"{workspace(spark, 'briefings')}/briefings")
+    out = workspace(spark, "briefings")
+    stored = write_table(table, f"{out}/briefings")
+    exchange.write_briefings_json(stored, f"{out}/briefings_json")
+    return stored
