@@ -70,3 +70,48 @@ def regime_by_group(enriched: DataFrame, economies: DataFrame) -> DataFrame:
         F.col("n_months").cast("bigint"),
         (F.col("n_months") / group_total).alias("share"),
     )
+
+
+def regime_transitions(enriched: DataFrame) -> DataFrame:
+    """Month-to-month regime changes over all entities: how often each regime follows another.
+
+    n_transitions counts consecutive month pairs (from_regime, to_regime) within an entity,
+    staying put included; share is that count over all pairs leaving from_regime, the
+    empirical transition probability.
+    """
+    w = Window.partitionBy(ENTITY).orderBy(PERIOD)
+    pairs = enriched.select(F.lag("regime").over(w).alias("from_regime"), F.col("regime").alias("to_regime")).filter(
+        F.col("from_regime").isNotNull()
+    )
+    counts = pairs.groupBy("from_regime", "to_regime").agg(F.count(F.lit(1)).alias("n_transitions"))
+    leaving = F.sum("n_transitions").over(Window.partitionBy("from_regime"))
+    return counts.select(
+        "from_regime",
+        "to_regime",
+        F.col("n_transitions").cast("bigint"),
+        (F.col("n_transitions") / leaving).alias("share"),
+    )
+
+
+def regime_spells(enriched: DataFrame) -> DataFrame:
+    """Uninterrupted runs of one regime per entity: start, end and length in months.
+
+    A spell starts where the label differs from the previous month's; the running count of
+    starts numbers the spells, so no self-join is needed.
+    """
+    w = Window.partitionBy(ENTITY).orderBy(PERIOD)
+    marked = enriched.select(
+        ENTITY,
+        PERIOD,
+        "regime",
+        F.coalesce(F.lag("regime").over(w) != F.col("regime"), F.lit(True)).cast("int").alias("_start"),
+    )
+    numbered = marked.withColumn(
+        "spell", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    return numbered.groupBy(ENTITY, "spell").agg(
+        F.first("regime").alias("regime"),
+        F.min(PERIOD).alias("start_period"),
+        F.max(PERIOD).alias("end_period"),
+        F.count(F.lit(1)).cast("int").alias("n_months"),
+    )

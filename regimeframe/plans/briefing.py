@@ -135,3 +135,10 @@ def briefing_refresh(
     stored = write_table(table, f"{out}/briefings")
     exchange.write_briefings_json(stored, f"{out}/briefings_json")
     return stored
+
+
+def model_rule_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per economy, how often the stored model call matches the rule regime of the same month."""
+    tables = Tables(spark, root)
+    labels = enriched_from_tables(tables).select(ENTITY, PERIOD, "regime")
+    return evaluate.call_agreement(labels, stored_calls(tables.model_scores))

@@ -2,7 +2,7 @@
 
 from regimeframe.plans.dashboard_sql import ALERT_CTES, INDICATOR_SNAPSHOT_SQL
 from regimeframe.plans.matrix_sql import KEPT
-from regimeframe.plans.panel_sql import r
+from regimeframe.plans.panel_sql import ENRICHED, r
 
 _CLASSES = "(VALUES (1, 'Deflation'), (2, 'Goldilocks'), (3, 'Reflation'), (4, 'Stagflation')) AS cls(i, regime)"
 
@@ -211,3 +211,17 @@ SELECT c.entity_id,
 FROM current c LEFT JOIN snapshot s ON s.entity_id = c.entity_id
 """
 )
+
+MODEL_RULE_AGREEMENT_SQL = (
+    ENRICHED
+    + ","
+    + LATEST_CALLS
+    + """
+SELECT e.entity_id, CAST(count(*) AS BIGINT) AS n_months,
+       CAST(count(*) FILTER (WHERE e.regime = c.predicted) AS BIGINT) AS n_agree,
+       CAST(count(*) FILTER (WHERE e.regime = c.predicted) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS agreement,
+       max(e.period) AS last_period
+FROM enriched e JOIN calls c ON c.entity_id = e.entity_id AND c.period = e.period
+GROUP BY e.entity_id
+"""
+)

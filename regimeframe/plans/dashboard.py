@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regimeframe.config import ENTITY, PanelRules
 from regimeframe.operators import briefings, panels, profile
 from regimeframe.plans.panel import enriched_from_tables, write_table
-from regimeframe.sources.tables import Tables, workspace
+from regimeframe.sources.tables import Tables, materialize, workspace
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def all_panels(spark: SparkSession, root: str, rules: PanelRules = PanelRules())
     """Every economy's dashboard summary in one job; writes the summary and the chart histories."""
     tables = Tables(spark, root)
     out = workspace(spark, "dashboard")
-    enriched = enriched_from_tables(tables)
+    enriched = materialize(enriched_from_tables(tables))
     alerts = briefings.alert_summary(briefings.latest_briefing(tables.stored_briefings))
     summary = panels.dashboard_summary(panels.entity_summary(enriched, rules), alerts, rules)
     profile.trailing_history(enriched).write.mode("overwrite").parquet(f"{out}/histories")

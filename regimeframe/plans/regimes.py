@@ -108,3 +108,13 @@ def null_profile_by_entity(spark: SparkSession, root: str) -> DataFrame:
 def trailing_history(spark: SparkSession, root: str) -> DataFrame:
     """Recent carried-forward history for the panel charts."""
     return profile.trailing_history(enriched_from_tables(Tables(spark, root)))
+
+
+def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Empirical month-to-month transition shares between rule regimes."""
+    return regimes.regime_transitions(enriched_from_tables(Tables(spark, root)))
+
+
+def regime_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Uninterrupted regime spells per economy."""
+    return regimes.regime_spells(enriched_from_tables(Tables(spark, root)))

@@ -178,3 +178,32 @@ TRAILING_HISTORY_SQL = (
     )
 )
 
+
+REGIME_TRANSITIONS_SQL = (
+    ENRICHED
+    + """,
+pairs AS (
+    SELECT lag(regime) OVER (PARTITION BY entity_id ORDER BY period) AS from_regime, regime AS to_regime
+    FROM enriched
+),
+c AS (SELECT from_regime, to_regime, count(*) AS n FROM pairs WHERE from_regime IS NOT NULL GROUP BY ALL)
+SELECT from_regime, to_regime, CAST(n AS BIGINT) AS n_transitions,
+       CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY from_regime) AS DOUBLE) AS share
+FROM c
+"""
+)
+
+REGIME_SPELLS_SQL = (
+    ENRICHED
+    + f""",
+marked AS (
+    SELECT entity_id, period, regime,
+           CASE WHEN lag(regime) OVER (PARTITION BY entity_id ORDER BY period) IS DISTINCT FROM regime THEN 1 ELSE 0 END AS st
+    FROM enriched
+),
+numbered AS (SELECT *, CAST(sum(st) OVER ({RUN}) AS INTEGER) AS spell FROM marked)
+SELECT entity_id, spell, any_value(regime) AS regime, min(period) AS start_period, max(period) AS end_period,
+       CAST(count(*) AS INTEGER) AS n_months
+FROM numbered GROUP BY entity_id, spell
+"""
+)
