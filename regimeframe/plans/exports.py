@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimeframe.config import ENTITY, OBSERVATION_COLUMNS, PANEL_COLUMNS, PERIOD
-from regimeframe.operators import scores
-from regimeframe.operators.align import monthly_panel
+from regimeframe.config import ENTITY, PANEL_COLUMNS, PERIOD
+from regimeframe.functions import utc_timestamp
+from regimeframe.operators import merge, scores
+from regimeframe.operators.ingest import valid_observations
 from regimeframe.plans.panel import panel_from_tables
 from regimeframe.sources import exchange
-from regimeframe.sources.tables import Tables, read_bucketed, upsert, workspace
+from regimeframe.sources.tables import Tables, bucket_of, materialize, upsert, workspace
 
 
 def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -32,39 +33,40 @@ def prediction_json_export(spark: SparkSession, root: str) -> DataFrame:
 CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def revision_changes(old: DataFrame, new: DataFrame, columns=OBSERVATION_COLUMNS) -> DataFrame:
-    """Rows of ``new`` absent from ``old`` ('insert') or different in any value ('update').
+def merge_observation_batch(
+    spark: SparkSession, panel_table: str, cell_table: str, batch: DataFrame, buckets: int = 64
+) -> DataFrame:
+    """Merge a batch of valid observations into a stored panel and its cell-winner table.
 
-    Missing values compare equal to each other. Unchanged rows are left out.
+    Work is proportional to the batch and the rows of the entities it touches: the batch is
+    reduced to cell winners, compared with the stored winners of its buckets, and only the
+    touched entities' panel rows are rebuilt, compared and upserted. Returns the changed rows.
     """
-    before = old.select(ENTITY, PERIOD, *[F.col(c).alias(f"_old_{c}") for c in columns], F.lit(True).alias("_had"))
-    joined = new.join(before, [ENTITY, PERIOD], "left")
-    same = None
-    for c in columns:
-        eq = F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-        same = eq if same is None else same & eq
-    action = F.when(F.col("_had").isNull(), "insert").when(~same, "update")
-    return joined.withColumn("action", action).filter(F.col("action").isNotNull()).select(
-        ENTITY, PERIOD, "action", *columns
-    )
+    batch_cells = merge.cell_winners(batch)
+    touched = [r.bucket for r in batch_cells.select(bucket_of(ENTITY, buckets).alias("bucket")).distinct().collect()]
+    stored_cells = spark.read.parquet(cell_table).filter(F.col("bucket").isin(touched)).drop("bucket")
+    changed = materialize(merge.newer_cells(batch_cells, stored_cells))
+    current = spark.read.parquet(panel_table).filter(F.col("bucket").isin(touched)).drop("bucket")
+    new_rows = merge.rows_with_changes(current, changed)
+    changes = materialize(merge.row_changes(new_rows, current))
+    upsert(spark, panel_table, changes.drop("action"), [ENTITY, PERIOD], ENTITY, buckets)
+    upsert(spark, cell_table, changed, merge.CELL_KEY, ENTITY, buckets)
+    return changes
 
 
 def panel_revision_merge(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
-    """Merge observations loaded after ``cutoff`` into the panel stored before it.
+    """Merge observations loaded on or after ``cutoff`` into the panel stored before it.
 
-    The stored panel is built from rows loaded before the cutoff; the changed rows are upserted
-    into it by (entity, period), which leaves every other row untouched. Returns the changes.
+    The stored panel and its cell winners are first built from the rows loaded before the
+    cutoff, as an earlier run would have left them; the later rows are then merged as one
+    batch. Returns the inserted and updated rows.
     """
-    from regimeframe.functions import utc_timestamp
-
     tables = Tables(spark, root)
     out = workspace(spark, "panel_revision")
-    obs, catalog = tables.observations, tables.series_catalog
-    old = monthly_panel(obs.filter(F.col("loaded_at") < utc_timestamp(cutoff)), None, catalog)
-    new = monthly_panel(obs, None, catalog)
-    table = f"{out}/panel"
-    upsert(spark, table, old, [ENTITY, PERIOD], ENTITY)
-    stored = read_bucketed(spark, table)
-    changes = revision_changes(stored, new).checkpoint(eager=True)
-    upsert(spark, table, changes.drop("action"), [ENTITY, PERIOD], ENTITY)
-    return changes
+    valid = valid_observations(tables.observations, tables.series_catalog)
+    loaded_before = F.col("loaded_at") < utc_timestamp(cutoff)
+    earlier = materialize(merge.cell_winners(valid.filter(loaded_before)))
+    panel_table, cell_table = f"{out}/panel", f"{out}/cells"
+    upsert(spark, cell_table, earlier, merge.CELL_KEY, ENTITY)
+    upsert(spark, panel_table, merge.panel_from_cells(earlier), [ENTITY, PERIOD], ENTITY)
+    return merge_observation_batch(spark, panel_table, cell_table, valid.filter(~loaded_before))
