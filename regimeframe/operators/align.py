@@ -47,30 +47,6 @@ def complete_calendar(valid: DataFrame) -> DataFrame:
     return fill_calendar(per_month, ["n_series"], fill={"n_series": 0}).select(ENTITY, PERIOD, "n_series")
 
 
-def calendar_of(monthly: DataFrame) -> DataFrame:
-    """(entity, period) for every month between an entity's first and last month in ``monthly``."""
-    bounds = monthly.groupBy(ENTITY).agg(F.min(PERIOD).alias("_lo"), F.max(PERIOD).alias("_hi"))
-    return bounds.select(
-        ENTITY, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(PERIOD)
-    )
-
-
-def monthly_observation_cells(
-    valid: DataFrame, columns: tuple[str, ...] = OBSERVATION_COLUMNS
-) -> DataFrame:
-    """One row per (entity, month) with data, one column per series: resampling and pivot at once.
-
-    A single aggregation keyed by (entity, month) picks, per series, the value of the latest
-    (obs_ts, seq). Partial aggregation reduces daily and intraday rows to months before the
-    shuffle, so a busy entity does not concentrate the work.
-    """
-    return (
-        valid.withColumn(PERIOD, utc_month_start("obs_ts"))
-        .groupBy(ENTITY, PERIOD)
-        .agg(*[_latest("value", ("obs_ts", "seq"), c).alias(c) for c in columns])
-    )
-
-
 def yield_bars(
     bars: DataFrame,
     catalog: DataFrame,
@@ -104,16 +80,6 @@ def yield_closes_monthly(bars: DataFrame, catalog: DataFrame, as_of: dt.date = A
     )
 
 
-def monthly_yield_cells(bars: DataFrame, catalog: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Yield closes pivoted to one row per (entity, month) with y_3m, y_5y, y_10y, y_30y."""
-    return (
-        yield_bars(bars, catalog, as_of)
-        .withColumn(PERIOD, utc_month_start("bar_ts"))
-        .groupBy(ENTITY, PERIOD)
-        .agg(*[_latest("close", ("bar_ts", "seq"), c).alias(c) for c in YIELD_COLUMNS])
-    )
-
-
 def fill_calendar(
     cells: DataFrame, columns: list[str], flag: str | None = None, fill: dict | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimeframe.config import ENTITY, PanelRules
+from regimeframe.config import PanelRules
 from regimeframe.operators import briefings, panels, profile
 from regimeframe.plans.panel import enriched_from_tables, write_table
 from regimeframe.sources.tables import Tables, materialize, workspace

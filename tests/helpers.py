@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from regimeframe.config import OBSERVATION_COLUMNS, PANEL_COLUMNS
+from regimeframe.config import PANEL_COLUMNS
 
 CATALOG_ROWS = [
     ("CPI_ALL", "cpi_index", "M", "macro", "index level", "prices"),
@@ -61,4 +61,4 @@ def utc(y, m, d, hh=0, mm=0):
     return dt.datetime(y, m, d, hh, mm, tzinfo=dt.timezone.utc)
 
 
-__all__ = ["OBSERVATION_COLUMNS", "catalog", "month", "observations", "panel", "utc"]
+__all__ = ["catalog", "month", "observations", "panel", "utc"]

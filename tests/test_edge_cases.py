@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from regimeframe.config import MODEL_FEATURES, RegimeRules
+from regimeframe.config import MODEL_FEATURES
 from regimeframe.operators import align, features, panels, prepare, rules, windows
 from regimeframe.operators.ingest import valid_observations
 

@@ -7,7 +7,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from regimeframe.functions import count_char, month_name_year, round_half_even, strip_whitespace, utc_month_start
 
