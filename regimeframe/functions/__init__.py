@@ -2,10 +2,11 @@
 
 from regimeframe.functions.dates import month_name_year, utc_month_start, utc_timestamp
 from regimeframe.functions.numeric import number_text, round_half_even, safe_number
-from regimeframe.functions.text import count_char, strip_whitespace
+from regimeframe.functions.text import count_char, json_field, strip_whitespace
 
 __all__ = [
     "count_char",
+    "json_field",
     "month_name_year",
     "number_text",
     "round_half_even",

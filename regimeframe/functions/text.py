@@ -23,3 +23,10 @@ def count_char(text: Column | str, char: str) -> Column:
     """Number of occurrences of a single character."""
     t = _col(text)
     return (F.length(t) - F.length(F.replace(t, F.lit(char), F.lit("")))).cast("int")
+
+
+def json_field(document: Column | str, schema, field: str, default=None) -> Column:
+    """A field of a JSON text column parsed with a declared schema, or ``default`` when absent."""
+    parsed = F.from_json(_col(document), schema)
+    value = parsed[field]
+    return value if default is None else F.coalesce(value, F.lit(default))

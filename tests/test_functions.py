@@ -62,3 +62,12 @@ def test_strip_whitespace_and_count_char(spark):
     row = df.select(strip_whitespace("t").alias("s"), count_char(strip_whitespace("t"), ".").alias("n")).first()
     assert row.s == text.strip()
     assert row.n == 2
+
+
+def test_json_field_with_default(spark):
+    from regimeframe.functions import json_field
+
+    # Made-up indicator documents for the test.
+    df = spark.createDataFrame([('{"cpi_yoy": 2.4}',), ('{"other": 1}',), ("not json",)], "doc string")
+    got = [r.v for r in df.select(json_field("doc", "cpi_yoy double, other int", "cpi_yoy", 0.0).alias("v")).collect()]
+    assert got == [2.4, 0.0, 0.0]
