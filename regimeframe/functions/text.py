@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (spaces, tabs, line and paragraph breaks) plus the ASCII information
-# separators, which Python's str.strip also removes.
-_WHITE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+# White-space characters removed from both ends of a text: tab, line feed, vertical tab, form
+# feed, carriage return, the information separators U+001C to U+001F, space, next line,
+# no-break space, Ogham space mark, the spaces U+2000 to U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -15,8 +21,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(text: Column | str) -> Column:
-    """Remove leading and trailing white space of any Unicode kind; ``trim`` removes only spaces."""
-    return F.regexp_replace(_col(text), rf"^{_WHITE}+|{_WHITE}+$", "")
+    """Remove leading and trailing white space of any Unicode kind; plain ``trim`` removes only spaces.
+
+    A character-set trim runs in linear time, also on very long texts with long inner runs of
+    white space, where an anchored regular expression would backtrack.
+    """
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def count_char(text: Column | str, char: str) -> Column:
