@@ -112,9 +112,9 @@ def upsert(
     """Insert or replace ``rows`` by ``keys`` in a Parquet table partitioned by key bucket.
 
     Only buckets that receive rows are rewritten (dynamic partition overwrite); every other
-    file stays untouched. The merged buckets are checkpointed to the session's
-    ``spark.checkpoint.dir`` before the write, so the write never reads the files it replaces
-    and a lost executor recomputes from the checkpoint.
+    file stays untouched. When the table exists, the merged buckets are checkpointed to the
+    session's ``spark.checkpoint.dir`` before the write, so the write never reads the files it
+    replaces and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(spark)
     if rows.isEmpty():
@@ -124,9 +124,9 @@ def upsert(
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
         merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = rows
-    merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
