@@ -60,57 +60,61 @@ def _long_features(rows: DataFrame, features: Sequence[str], keys: Iterable[str]
     return melt(rows, list(keys), [(f, {"value": F.col(f)}) for f in features], name_col="feature")
 
 
-def exact_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Exact median and missing count of each feature, pooled over all rows.
-
-    An approximate quantile sketch brackets the two middle ranks; only the values inside the
-    bracket (about 4 / accuracy of them) are ranked exactly, so no task holds a whole feature.
-    A feature whose bracket misses the middle falls back to Spark's exact ``median``.
-    Returns (feature, ordinal, median, n_missing).
-    """
-    long = _long_features(rows, features)
-    eps = 3.0 / accuracy
+def _brackets(long: DataFrame, margin: float, accuracy: int) -> list[tuple]:
+    """(feature, n, n_missing, lo, hi) with [lo, hi] the approximate quantiles 0.5 -/+ margin."""
     sketch = long.groupBy("feature").agg(
         F.count("value").alias("n"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
         F.percentile_approx(
-            "value", F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy
+            "value", F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin))), accuracy
         ).alias("_b"),
     )
-    # One row per feature: small enough to bring back and broadcast as a literal table.
-    brackets = [
+    return [
         (r.feature, r.n, r.n_missing, None if r._b is None else r._b[0], None if r._b is None else r._b[1])
         for r in sketch.collect()
     ]
+
+
+def exact_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """Exact median and missing count of each feature, pooled over all rows.
+
+    An approximate quantile sketch brackets the two middle ranks; only the values inside the
+    bracket (about 6 / accuracy of them) are ranked exactly, so no task holds a whole feature.
+    The sketch's rank error bound keeps the middle inside the bracket; should a bracket miss
+    anyway, it is widened and the check repeated, up to the full range of the feature.
+    Returns (feature, ordinal, median, n_missing).
+    """
     spark = rows.sparkSession
-    stats = spark.createDataFrame(
-        brackets, "feature string, n long, n_missing long, lo double, hi double"
-    ).withColumns(
-        {
-            "k1": F.floor((F.col("n") + 1) / 2).cast("long"),
-            "k2": F.floor(F.col("n") / 2).cast("long") + 1,
+    long = _long_features(rows, features)
+    present = long.filter(F.col("value").isNotNull())
+    margins = [3.0 / accuracy, 24.0 / accuracy, 192.0 / accuracy, 0.5]
+    for margin in margins:
+        brackets = _brackets(long, margin, accuracy)
+        # One row per feature: small enough to bring back and broadcast as a literal table.
+        limits = spark.createDataFrame(
+            [(f, lo, hi) for f, _n, _m, lo, hi in brackets], "feature string, lo double, hi double"
+        )
+        bounded = present.join(F.broadcast(limits), "feature")
+        inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+        counts = {
+            r.feature: (r.below, r.inside)
+            for r in bounded.groupBy("feature")
+            .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"), F.count_if(inside).alias("inside"))
+            .collect()
         }
-    )
-    bounded = long.filter(F.col("value").isNotNull()).join(F.broadcast(stats.select("feature", "lo", "hi")), "feature")
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    counts = {
-        r.feature: (r.below, r.inside)
-        for r in bounded.groupBy("feature")
-        .agg(F.count_if(F.col("value") < F.col("lo")).alias("below"), F.count_if(inside).alias("inside"))
-        .collect()
-    }
-    checked_rows = []
-    failed = []
-    for feature, n, n_missing, _lo, _hi in brackets:
-        below, within = counts.get(feature, (0, 0))
-        k1, k2 = (n + 1) // 2, n // 2 + 1
-        if n > 0 and not (below < k1 and below + within >= k2):
-            failed.append(feature)
-        checked_rows.append((feature, n_missing, below, k1, k2))
+        checked_rows, missed = [], []
+        for feature, n, n_missing, _lo, _hi in brackets:
+            below, within = counts.get(feature, (0, 0))
+            k1, k2 = (n + 1) // 2, n // 2 + 1
+            if n > 0 and not (below < k1 and below + within >= k2):
+                missed.append(feature)
+            checked_rows.append((feature, n_missing, below, k1, k2))
+        if not missed:
+            break
+        log.warning("median bracket missed for %s; widening it", missed)
     checked = spark.createDataFrame(checked_rows, "feature string, n_missing long, below long, k1 long, k2 long")
 
-    candidates = bounded.filter(inside)
-    ranked = candidates.withColumn(
+    ranked = bounded.filter(inside).withColumn(
         "_r", F.row_number().over(Window.partitionBy("feature").orderBy("value"))
     ).join(F.broadcast(checked.select("feature", "below", "k1", "k2")), "feature")
     rank = F.col("_r") + F.col("below")
@@ -118,10 +122,6 @@ def exact_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 10_0
     middle = picked.groupBy("feature").agg(
         ((F.max_by("value", rank == F.col("k1")) + F.max_by("value", rank == F.col("k2"))) / 2.0).alias("median")
     )
-    if failed:
-        log.warning("median bracket missed for %s; using a full exact median", failed)
-        exact = long.filter(F.col("feature").isin(*failed)).groupBy("feature").agg(F.median("value").alias("_m"))
-        middle = middle.filter(~F.col("feature").isin(*failed)).unionByName(exact.withColumnRenamed("_m", "median"))
     ordinals = F.create_map(*[x for i, f in enumerate(features, 1) for x in (F.lit(f), F.lit(i))])
     return checked.join(middle, "feature", "left").select(
         "feature",

@@ -202,3 +202,15 @@ def test_short_history_gives_null_momentum(spark):
     growth = panels.growth_panel(panels.entity_summary(features.enrich_panel(p))).filter("entity_id = 1").first()
     assert growth.unemp_change is None
     assert growth.growth_signal is None
+
+
+def test_exact_median_many_ties_and_wide_bracket(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [float(rng.choice([1, 2, 2, 3, 1000])) for _ in range(3001)] + [None] * 7
+    df = spark.createDataFrame([(1, month(0), v, "Deflation") for v in values], "entity_id bigint, period date, a double, regime string")
+    got = prepare.exact_medians(df, ["a"], accuracy=10).first()
+    present = sorted(v for v in values if v is not None)
+    assert got.median == present[len(present) // 2]
+    assert got.n_missing == 7
