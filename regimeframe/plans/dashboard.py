@@ -51,5 +51,5 @@ def all_panels(spark: SparkSession, root: str, rules: PanelRules = PanelRules())
     enriched = materialize(enriched_from_tables(tables))
     alerts = briefings.alert_summary(briefings.latest_briefing(tables.stored_briefings))
     summary = panels.dashboard_summary(panels.entity_summary(enriched, rules), alerts, rules)
-    profile.trailing_history(enriched).write.mode("overwrite").parquet(f"{out}/histories")
+    profile.trailing_history(enriched).write.parquet(f"{out}/histories")
     return write_table(summary, f"{out}/summary")

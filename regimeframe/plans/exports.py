@@ -19,7 +19,7 @@ from regimeframe.sources.tables import Tables, bucket_of, materialize, upsert, w
 def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the monthly panel as CSV and return it read back with a positional schema."""
     out = workspace(spark, "panel_csv")
-    exchange.write_panel_csv(panel_from_tables(Tables(spark, root)), f"{out}/panel_csv")
+    exchange.write_panel_csv(panel_from_tables(Tables(spark, root)), f"{out}/panel_csv", mode="overwrite")
     return exchange.read_panel_csv(spark, f"{out}/panel_csv", exchange.panel_schema(list(PANEL_COLUMNS)))
 
 

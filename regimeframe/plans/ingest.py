@@ -26,7 +26,7 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "ingest")
     rejects = ingest.observation_rejects(tables.read_raw("observations"), tables.series_catalog, START)
     stored = write_table(rejects, f"{out}/quarantine")
-    ingest.clean_observations(tables.observations, tables.series_catalog, START).write.mode("overwrite").parquet(
+    ingest.clean_observations(tables.observations, tables.series_catalog, START).write.parquet(
         f"{out}/observations_clean"
     )
     return stored

@@ -76,7 +76,7 @@ def feature_matrix(spark: SparkSession, root: str, out: str | None = None, fit_b
     out = out or workspace(spark, "feature_matrix")
     enriched, features = matrix_inputs(spark, root)
     matrix, scaling = build_matrix(enriched, features, fit_before)
-    scaling.table(spark).write.mode("overwrite").parquet(f"{out}/statistics")
+    scaling.table(spark).write.parquet(f"{out}/statistics")
     return write_table(matrix, f"{out}/matrix")
 
 

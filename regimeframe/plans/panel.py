@@ -31,12 +31,13 @@ def enriched_from_tables(tables: Tables, rules: RegimeRules = RegimeRules(), car
     return enrich_panel(panel_from_tables(tables), rules, carry_growth=carry_growth)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table as Parquet, replacing what the path held, and return it read back.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a table as Parquet and return it read back; reading back cuts the lineage.
 
-    Reading back cuts the lineage, so later steps start from the stored table.
+    ``mode="overwrite"`` replaces what the path held. The jobs below pass it only for folders
+    they created in the same run.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -48,32 +49,42 @@ def report_missing_series(report: DataFrame) -> list[str]:
     return missing
 
 
-def build_monthly_panel(spark: SparkSession, root: str, out: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Ingest job: report each catalog series, then write the monthly panel to ``out``/panel."""
+def build_monthly_panel(
+    spark: SparkSession, root: str, out: str, as_of: dt.date = AS_OF, mode: str = "errorifexists"
+) -> DataFrame:
+    """Ingest job: report each catalog series, then write the monthly panel to ``out``/panel.
+
+    ``mode="overwrite"`` replaces a panel stored there before.
+    """
     tables = Tables(spark, root)
     report = write_table(
-        ingest_report(tables.series_catalog, tables.observations, tables.market_bars), f"{out}/ingest_report"
+        ingest_report(tables.series_catalog, tables.observations, tables.market_bars), f"{out}/ingest_report", mode
     )
     report_missing_series(report)
-    return write_table(panel_from_tables(tables, as_of=as_of), f"{out}/panel")
+    return write_table(panel_from_tables(tables, as_of=as_of), f"{out}/panel", mode)
 
 
-def build_enriched_panel(spark: SparkSession, panel_path: str, out: str, rules: RegimeRules = RegimeRules()) -> DataFrame:
-    """Feature job: read the stored monthly panel and write the enriched panel to ``out``."""
+def build_enriched_panel(
+    spark: SparkSession, panel_path: str, out: str, rules: RegimeRules = RegimeRules(), mode: str = "errorifexists"
+) -> DataFrame:
+    """Feature job: read the stored monthly panel and write the enriched panel to ``out``.
+
+    ``mode="overwrite"`` replaces an enriched panel stored there before.
+    """
     panel = spark.read.parquet(panel_path)
-    return write_table(enrich_panel(panel, rules), out)
+    return write_table(enrich_panel(panel, rules), out, mode)
 
 
 def monthly_panel_build(spark: SparkSession, root: str) -> DataFrame:
-    """Landed observations and yield bars to the stored monthly panel."""
-    return build_monthly_panel(spark, root, workspace(spark, "monthly_panel"))
+    """Landed observations and yield bars to the stored monthly panel (in a folder of this run)."""
+    return build_monthly_panel(spark, root, workspace(spark, "monthly_panel"), mode="overwrite")
 
 
 def feature_panel_build(spark: SparkSession, root: str) -> DataFrame:
     """Stored monthly panel to the stored enriched panel."""
     out = workspace(spark, "feature_panel")
-    build_monthly_panel(spark, root, out)
-    return build_enriched_panel(spark, f"{out}/panel", f"{out}/enriched")
+    build_monthly_panel(spark, root, out, mode="overwrite")
+    return build_enriched_panel(spark, f"{out}/panel", f"{out}/enriched", mode="overwrite")
 
 
 def current_regime_slice(spark: SparkSession, root: str) -> DataFrame:

@@ -111,6 +111,9 @@ def upsert(
 ) -> None:
     """Insert or replace ``rows`` by ``keys`` in a Parquet table partitioned by key bucket.
 
+    The table at ``path`` is one this job maintains: its first call creates it, later calls
+    replace the files of the buckets they touch.
+
     Only buckets that receive rows are rewritten (dynamic partition overwrite); every other
     file stays untouched. When the table exists, the merged buckets are checkpointed to the
     session's ``spark.checkpoint.dir`` before the write, so the write never reads the files it
