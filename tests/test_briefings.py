@@ -50,6 +50,7 @@ def test_current_prediction_takes_latest_period_then_latest_score(spark):
 
 
 def briefing(spark, entity, date, dominant, **ind):
+    """A made-up stored briefing for the tests."""
     indicators = {k: ind.get(k) for k in STORED_BRIEFINGS["indicators"].dataType.fieldNames()}
     indicators["date"] = "March 2026"
     return spark.createDataFrame(
@@ -112,6 +113,7 @@ def test_known_periods_pass_and_skip(spark):
 
 
 def _snapshot(spark, gdp):
+    """A made-up indicator snapshot for the tests."""
     return spark.createDataFrame(
         [(1, "March 2026", 0.71, 0.56, 2.4, 2.4, 2.56, 4.4, gdp, 0.8, 1, 4, -0.16)],
         "entity_id bigint, date string, spread_3m10y double, spread_2y10y double, cpi_yoy double, core_cpi_yoy double, "
@@ -125,6 +127,7 @@ def _current(spark):
     return scores.current_prediction(df)
 
 
+# Made-up asset views for the tests.
 VIEWS = [("Deflation", i, f"Asset{i}", f"Weak — reason {i}") for i in range(1, 7)]
 
 
