@@ -45,13 +45,13 @@ def ranked_percentages(probs: Column, classes: Sequence[str] = REGIMES) -> Colum
     """(regime, pct) pairs, pct = 100 * p rounded to 1 decimal, highest first, ties by name.
 
     Percentages are not renormalised; ranking after rounding lets the first entry differ
-    from the unrounded argmax.
+    from the unrounded argmax. A missing probability ranks last.
     """
     pairs = F.arrays_zip(F.array(*[F.lit(c) for c in classes]).alias("regime"), probs.alias("p"))
     keyed = F.transform(
         pairs,
         lambda e: F.struct(
-            (-round_half_even(e["p"] * F.lit(100.0), 1)).alias("neg"),
+            F.coalesce(-round_half_even(e["p"] * F.lit(100.0), 1), F.lit(float("inf"))).alias("neg"),
             e["regime"].alias("regime"),
             round_half_even(e["p"] * F.lit(100.0), 1).alias("pct"),
         ),
