@@ -91,12 +91,29 @@ SELECT label, precision, recall, f1, support FROM m
 UNION ALL
 SELECT 'accuracy', NULL, NULL, coalesce(CAST(ok AS DOUBLE) / nullif(CAST(n AS DOUBLE), 0), 0), CAST(n AS BIGINT) FROM tot
 UNION ALL
-SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT CAST(n AS BIGINT) FROM tot) FROM m
+SELECT 'macro avg',
+    (max(precision) FILTER (WHERE i = 1) + max(precision) FILTER (WHERE i = 2)
+     + max(precision) FILTER (WHERE i = 3) + max(precision) FILTER (WHERE i = 4)) / CAST(4 AS DOUBLE),
+    (max(recall) FILTER (WHERE i = 1) + max(recall) FILTER (WHERE i = 2)
+     + max(recall) FILTER (WHERE i = 3) + max(recall) FILTER (WHERE i = 4)) / CAST(4 AS DOUBLE),
+    (max(f1) FILTER (WHERE i = 1) + max(f1) FILTER (WHERE i = 2)
+     + max(f1) FILTER (WHERE i = 3) + max(f1) FILTER (WHERE i = 4)) / CAST(4 AS DOUBLE),
+    (SELECT CAST(n AS BIGINT) FROM tot)
+FROM m
 UNION ALL
 SELECT 'weighted avg',
-    coalesce(sum(precision * support) / nullif(CAST(sum(support) AS DOUBLE), 0), 0),
-    coalesce(sum(recall * support) / nullif(CAST(sum(support) AS DOUBLE), 0), 0),
-    coalesce(sum(f1 * support) / nullif(CAST(sum(support) AS DOUBLE), 0), 0),
+    coalesce((max(precision * support) FILTER (WHERE i = 1) + max(precision * support) FILTER (WHERE i = 2)
+              + max(precision * support) FILTER (WHERE i = 3) + max(precision * support) FILTER (WHERE i = 4))
+             / nullif(CAST(max(support) FILTER (WHERE i = 1) AS DOUBLE) + max(support) FILTER (WHERE i = 2)
+                      + max(support) FILTER (WHERE i = 3) + max(support) FILTER (WHERE i = 4), 0), 0),
+    coalesce((max(recall * support) FILTER (WHERE i = 1) + max(recall * support) FILTER (WHERE i = 2)
+              + max(recall * support) FILTER (WHERE i = 3) + max(recall * support) FILTER (WHERE i = 4))
+             / nullif(CAST(max(support) FILTER (WHERE i = 1) AS DOUBLE) + max(support) FILTER (WHERE i = 2)
+                      + max(support) FILTER (WHERE i = 3) + max(support) FILTER (WHERE i = 4), 0), 0),
+    coalesce((max(f1 * support) FILTER (WHERE i = 1) + max(f1 * support) FILTER (WHERE i = 2)
+              + max(f1 * support) FILTER (WHERE i = 3) + max(f1 * support) FILTER (WHERE i = 4))
+             / nullif(CAST(max(support) FILTER (WHERE i = 1) AS DOUBLE) + max(support) FILTER (WHERE i = 2)
+                      + max(support) FILTER (WHERE i = 3) + max(support) FILTER (WHERE i = 4), 0), 0),
     (SELECT CAST(n AS BIGINT) FROM tot)
 FROM m
 """
