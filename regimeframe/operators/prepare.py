@@ -202,6 +202,30 @@ def entity_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def scale_by_entity(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fill and standardise each entity's features with that entity's own statistics.
+
+    Exact median, then mean and population deviation of the filled column, all as windows
+    over the entity, so the matrix keeps one shuffle and needs no join. A feature without
+    values or with zero deviation in an entity scales to 0.
+    """
+    whole = Window.partitionBy(ENTITY)
+    with_medians = rows.withColumns({f"_m_{f}": F.median(f).over(whole) for f in features})
+    filled = with_medians.withColumns({f"_x_{f}": F.coalesce(F.col(f), F.col(f"_m_{f}")) for f in features})
+    stats = filled.withColumns(
+        {
+            **{f"_a_{f}": F.avg(f"_x_{f}").over(whole) for f in features},
+            **{f"_s_{f}": F.stddev_pop(f"_x_{f}").over(whole) for f in features},
+        }
+    )
+    scaled = []
+    for f in features:
+        std = F.col(f"_s_{f}")
+        value = F.coalesce((F.col(f"_x_{f}") - F.col(f"_a_{f}")) / std, F.lit(0.0))
+        scaled.append(F.when(std.isNull() | (std == 0), F.lit(0.0)).otherwise(value).alias(f))
+    return stats.select(ENTITY, PERIOD, *scaled, "regime")
+
+
 def time_split(matrix: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFrame:
     """Add split: 'train' before the split date, 'test' on or after it."""
     return matrix.withColumn(

@@ -98,3 +98,9 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
 def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes of the regime labels in the model matrix."""
     return prepare.encode_labels(matrix_rows(spark, root))
+
+
+def feature_matrix_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """The model matrix with every economy filled and scaled by its own statistics."""
+    enriched, features = matrix_inputs(spark, root)
+    return prepare.scale_by_entity(prepare.kept_rows(enriched, features), features)

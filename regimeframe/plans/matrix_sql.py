@@ -125,3 +125,24 @@ SELECT regime, CAST(row_number() OVER (ORDER BY regime) - 1 AS INTEGER) AS code,
 FROM kept GROUP BY regime
 """
 )
+
+
+def _matrix_by_entity() -> str:
+    scaled = ",\n    ".join(
+        f"CASE WHEN s_{f}.stddev IS NULL OR s_{f}.stddev = 0 THEN CAST(0 AS DOUBLE) "
+        f"ELSE coalesce((coalesce(k.{f}, s_{f}.median) - s_{f}.mean) / s_{f}.stddev, CAST(0 AS DOUBLE)) END AS {f}"
+        for f in FEATURES
+    )
+    joins = "\n".join(
+        f"LEFT JOIN st s_{f} ON s_{f}.entity_id = k.entity_id AND s_{f}.feature = '{f}'" for f in FEATURES
+    )
+    return KEPT + _stats(by_entity=True) + f"""
+SELECT k.entity_id, k.period,
+    {scaled},
+    k.regime
+FROM kept k
+{joins}
+"""
+
+
+FEATURE_MATRIX_BY_ENTITY_SQL = _matrix_by_entity()

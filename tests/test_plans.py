@@ -24,6 +24,7 @@ QUERIES = [
     dashboard.yield_curve_panel,
     dashboard.indicator_snapshot,
     matrix.drop_sparse_rows,
+    matrix.feature_matrix_by_entity,
     briefing.current_prediction,
     briefing.detect_anomalies,
     briefing.build_prompts,
