@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from regimeframe.sources.schemas import SCHEMAS
 
-# Dimension tables broadcast to joins only while they stay under this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Dimension tables broadcast to joins only while they stay under this many rows; for the narrow
+# catalog, view and economy tables that is about Spark's default 10 MB broadcast threshold.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 class Tables:
