@@ -214,3 +214,22 @@ def test_exact_median_many_ties_and_wide_bracket(spark):
     present = sorted(v for v in values if v is not None)
     assert got.median == present[len(present) // 2]
     assert got.n_missing == 7
+
+
+def test_fit_before_split_ignores_later_outlier(spark):
+    import datetime as dt
+
+    from regimeframe.plans.matrix import build_matrix
+
+    split = dt.date(2000, 4, 1)
+    base = [1.0, 2.0, 3.0]
+    schema = "entity_id bigint, period date, a double, b double, regime string"
+
+    def matrix(outlier, fit_before):
+        rows = [(1, month(i), v, v, "Deflation") for i, v in enumerate(base)] + [(1, month(3), outlier, 1.0, "Deflation")]
+        df = spark.createDataFrame(rows, schema)
+        out, _ = build_matrix(df, ["a", "b"], fit_before=fit_before)
+        return {r.period: r.a for r in out.filter(F.col("period") < F.lit(split)).collect()}
+
+    assert matrix(4.0, None) != matrix(400.0, None)
+    assert matrix(4.0, split) == matrix(400.0, split)
