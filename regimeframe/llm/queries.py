@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regimeframe.llm.byte_pairs import decode_ids, encode_texts
 from regimeframe.llm.jaccard_join import similar_documents
+from regimeframe.llm.packing import pack_documents
+from regimeframe.llm.token_counts import with_token_counts
+from regimeframe.llm.token_files import FILE_SCHEMA, read_token_files, write_token_files
+from regimeframe.llm.vocabulary import vocabulary_file
+from regimeframe.sources.tables import workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +21,32 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents: three-word runs, Jaccard similarity of 0.9 or more."""
     return similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), vocabulary_file(vocabulary), capacity=2048, end_id=0)
+
+
+def document_token_counts(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
+    """Bytes and tokens of each document, and which exceed a context of 4,096 tokens."""
+    return with_token_counts(_table(spark, folder, "documents"), vocabulary_file(model), limit=4096)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded bytes."""
+    ranks = vocabulary_file(vocabulary)
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
+    """Write all documents' token ids to compressed files and describe what is read back."""
+    path = workspace(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), vocabulary_file(vocabulary), path, end_id=2)
+    return read_token_files(spark.read.schema(FILE_SCHEMA).parquet(path)).drop("ids")
