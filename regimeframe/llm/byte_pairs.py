@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from regimeframe.llm.batches import row_steps
 from regimeframe.llm.vocabulary import SPLIT_PATTERN, ranks
 
 # Distinct words that a worker remembers before it starts afresh.
@@ -67,15 +68,6 @@ def _pieces(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: piece for piece, rank in ranks(vocabulary).items()}
 
 
-def _steps(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose rows have about `most` in total, or one row if it has more."""
-    step = np.cumsum(sizes) // most
-    edges = [0, *(np.flatnonzero(np.diff(step)) + 1), len(sizes)]
-    for a, b in zip(edges, edges[1:], strict=False):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """`doc_id` and `ids` (array of int) of every text; null and empty texts have no ids.
 
@@ -88,7 +80,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         ids_of = _worker_ids(shipped.value)
         for whole in batches:
             lengths = np.array([len(text or "") for text in whole.column("text").to_pylist()])
-            for batch in _steps(whole, lengths, STEP_CHARS):
+            for batch in row_steps(whole, lengths, STEP_CHARS):
                 ids = [b"".join(map(ids_of.__getitem__, _WORDS.findall(text or ""))) for text in batch.column("text").to_pylist()]
                 offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))

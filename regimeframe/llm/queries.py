@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeframe.llm.byte_pairs import decode_ids, encode_texts
 from regimeframe.llm.jaccard_join import similar_documents
+from regimeframe.llm.languages import fit_language_model, label_languages
+from regimeframe.llm.licenses import find_licenses
 from regimeframe.llm.packing import pack_documents
+from regimeframe.llm.quality_model import fit_quality_model, score_quality
+from regimeframe.llm.quality_rules import judge_quality
 from regimeframe.llm.token_counts import with_token_counts
 from regimeframe.llm.token_files import FILE_SCHEMA, read_token_files, write_token_files
+from regimeframe.llm.top_products import top_products
 from regimeframe.llm.vocabulary import vocabulary_file
 from regimeframe.sources.tables import workspace
 
@@ -18,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from training, to measure models on it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents: three-word runs, Jaccard similarity of 0.9 or more."""
     return similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
@@ -50,3 +60,33 @@ def stored_token_ids(spark: SparkSession, folder: str, vocabulary: str = "byte_b
     path = workspace(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), vocabulary_file(vocabulary), path, end_id=2)
     return read_token_files(spark.read.schema(FILE_SCHEMA).parquet(path)).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled documents that aren't held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit_quality_model(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language and language spans of each document, learned from those that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    labelled = label_languages(docs, fit_language_model(docs.where(~_held_out())))
+    return labelled.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    return judge_quality(_table(spark, folder, "documents")).drop("row")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth embedding."""
+    return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in each document."""
+    return find_licenses(_table(spark, folder, "documents"))
