@@ -50,8 +50,10 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
         if not chosen.any():
             break
         weight = np.zeros(len(symbols) + 1, dtype=np.int64)
-        weight[common] = np.where(chosen, uses, 0)[which]
-        # Of overlapping pairs the most frequent one is replaced, the first on ties.
+        order = np.empty(len(uses), dtype=np.int64)
+        order[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
+        weight[common] = np.where(chosen, order, 0)[which]
+        # Of overlapping pairs the most frequent one is replaced; in a run of one pair, the first.
         kept = np.flatnonzero((weight[:-1] > np.concatenate([[0], weight[:-2]])) & (weight[:-1] >= weight[1:]))
         number = np.cumsum(chosen) - 1 + following
         symbols[kept] = number[which[np.searchsorted(common, kept)]]
