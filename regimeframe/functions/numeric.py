@@ -21,11 +21,15 @@ def round_half_even(col: Column | str, digits: int) -> Column:
     on the cell's midpoint ``(2k + 1) / (2 * 10**d)`` is then decided exactly, by splitting
     ``x`` into two halves whose products with ``2 * 10**d`` are exact. A cell that is off by one
     at an edge still gives the right result, because both neighbours round to that edge.
+
+    Doubles from 2**53 / 10**d on, infinities included, lie further apart than the decimals, so
+    they are their own rounded value.
     """
     if not 0 <= digits <= 6:
         raise ValueError("digits must be between 0 and 6")
-    x = F.col(col) if isinstance(col, str) else col
+    value = F.col(col) if isinstance(col, str) else col
     scale = float(10**digits)
+    x = F.when(F.abs(value) < F.lit(2.0**53 / scale), value)
     twice = 2.0 * scale
     k = F.floor(x * F.lit(scale))
     midpoint = (k * 2 + 1).cast("double")
@@ -39,13 +43,17 @@ def round_half_even(col: Column | str, digits: int) -> Column:
         .otherwise(F.when(F.pmod(k, F.lit(2)) == 0, k).otherwise(k + 1))
     )
     rounded = cell.cast("double") / F.lit(scale) + F.lit(0.0)
-    return F.when(x.isNull() | F.isnan(x), x).otherwise(rounded)
+    return F.coalesce(rounded, value)
 
 
 def number_text(col: Column | str) -> Column:
-    """Write a double as a short decimal that reads back to the same value (98.3, 0.0, -0.16)."""
-    x = F.col(col) if isinstance(col, str) else col
-    return x.cast("string")
+    """Write a double as a short decimal that reads back to the same value (98.3, 0.0, -0.16).
+
+    Values from ten million up are written out as well, up to 28 digits before the point.
+    """
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.rlike(r"E\d"), F.coalesce(plain, text)).otherwise(text)
 
 
 def safe_number(col: Column | str, digits: int = 2, fallback: float | None = 0.0) -> Column:

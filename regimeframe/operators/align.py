@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from regimeframe.config import AS_OF, ENTITY, OBSERVATION_COLUMNS, PERIOD, START, YIELD_COLUMNS
 from regimeframe.functions import utc_month_start, utc_timestamp
 from regimeframe.operators.ingest import valid_observations
-from regimeframe.sources.tables import bounded_broadcast
 
 
 def _latest(value: str, order: tuple[str, str], name: str | None = None):
@@ -47,6 +47,12 @@ def complete_calendar(valid: DataFrame) -> DataFrame:
     return fill_calendar(per_month, ["n_series"], fill={"n_series": 0}).select(ENTITY, PERIOD, "n_series")
 
 
+def months_before(day: dt.date, months: int) -> dt.date:
+    """The same day of an earlier month, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def yield_bars(
     bars: DataFrame,
     catalog: DataFrame,
@@ -54,10 +60,8 @@ def yield_bars(
     lookback_months: int = 60,
 ) -> DataFrame:
     """Usable yield bars named by the catalog: non-null close, bar_ts within the look-back."""
-    since = as_of.replace(year=as_of.year - lookback_months // 12)
-    if lookback_months % 12:
-        raise ValueError("lookback_months must be whole years")
-    names = bounded_broadcast(
+    since = months_before(as_of, lookback_months)
+    names = (
         catalog.filter(F.col("kind") == "yield").select(F.col("series_id").alias("ticker"), "name")
     )
     return (

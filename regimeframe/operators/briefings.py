@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, AlertRules
 from regimeframe.functions import count_char, number_text, strip_whitespace
-from regimeframe.sources.tables import bounded_broadcast
 
 BRIEFING_FIELDS = ("regime_date", "dominant", "confidence", "probs", "narrative", "indicators", "implications", "generated_at")
 
@@ -109,7 +108,7 @@ def stale_briefings(current: DataFrame, stored: DataFrame, force: bool = False)
 
 def asset_implications(current: DataFrame, views: DataFrame) -> DataFrame:
     """The six ordered asset views of each entity's dominant regime (exact, case-sensitive match)."""
-    dim = bounded_broadcast(views.select("regime", "ordinal", "asset", "view"))
+    dim = views.select("regime", "ordinal", "asset", "view")
     return current.select(ENTITY, F.col("dominant").alias("regime")).join(dim, "regime").select(
         ENTITY, "regime", "ordinal", "asset", "view"
     )
@@ -173,7 +172,7 @@ def build_prompts(stale: DataFrame, current: DataFrame, snapshot: DataFrame, vie
         stale.select(ENTITY, "regime_date")
         .join(current.select(ENTITY, "dominant", "confidence", "probs"), ENTITY)
         .join(snapshot, ENTITY, "left")
-        .join(bounded_broadcast(regime_view_lists(views)).withColumnRenamed("regime", "dominant"), "dominant", "left")
+        .join(regime_view_lists(views).withColumnRenamed("regime", "dominant"), "dominant", "left")
     )
     prompt = F.format_string(
         DEFAULT_PROMPT.replace("%", "%%").replace("{month}", "%1$s").replace("{dominant}", "%2$s").replace("{confidence}", "%3$s")
@@ -239,15 +238,15 @@ def _ship_by_value(func: Callable) -> None:
 
 
 def generate_text(
-    prompts: DataFrame, client_factory: Callable[[], TextClient], partitions: int | None = None
+    prompts: DataFrame, client_factory: Callable[[], TextClient], partitions: int = 16
 ) -> DataFrame:
     """Send each prompt to a text service and keep the stripped reply, or the error.
 
     Runs in Python workers with Arrow batches: ``client_factory`` builds one client per
-    partition, so concurrency is bounded by the partition count. Task retries repeat calls,
+    partition, so up to ``partitions`` calls run at a time. Task retries repeat calls,
     so callers should generate only for stale entities and store the result once.
     """
-    df = prompts if partitions is None else prompts.repartition(partitions, ENTITY)
+    df = prompts.repartition(partitions, ENTITY)
     _ship_by_value(client_factory)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -288,7 +287,7 @@ def assemble_briefings(
     The narrative is the generated text, or the fallback sentences when generation failed or
     returned nothing. Implications are the called regime's asset views in order.
     """
-    implications = bounded_broadcast(
+    implications = (
         regime_view_lists(views).select(F.col("regime").alias("dominant"), F.col("views").alias("implications"))
     )
     joined = (

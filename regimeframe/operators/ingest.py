@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, START
 from regimeframe.functions import utc_timestamp
-from regimeframe.sources.tables import bounded_broadcast
 
 OBSERVED_KINDS = ("macro", "market")
 
@@ -34,7 +33,7 @@ def valid_observations(
     or after ``start`` and has a value (NaN is read as null). Repeated deliveries are kept:
     every monthly reduction downstream picks by (obs_ts, seq), which copies cannot change.
     """
-    names = bounded_broadcast(catalog_names(catalog))
+    names = catalog_names(catalog)
     return (
         observations.filter(F.col("value").isNotNull() & _start_filter(start))
         .join(names, "series_id")
@@ -67,7 +66,7 @@ def observation_rejects(
     from 'missing value'. Reasons, in order: unknown series, before start, missing value,
     not a number. Copies share a seq, so the reason is a property of the seq.
     """
-    names = bounded_broadcast(catalog_names(catalog).select("series_id", F.lit(True).alias("_known")))
+    names = catalog_names(catalog).select("series_id", F.lit(True).alias("_known"))
     joined = raw_observations.join(names, "series_id", "left")
     before = F.lit(False) if start is None else F.col("obs_ts") < utc_timestamp(start)
     reason = (
@@ -103,7 +102,7 @@ def ingest_report(catalog: DataFrame, observations: DataFrame, bars: DataFrame)
     yields = bars.filter(F.col("close").isNotNull()).select(
         F.col("ticker").alias("series_id"), ENTITY, "seq", F.col("bar_ts").alias("ts")
     )
-    kinds = bounded_broadcast(catalog.select("series_id", "kind"))
+    kinds = catalog.select("series_id", "kind")
     usable = (
         obs.withColumn("_src", F.lit("obs"))
         .unionByName(yields.withColumn("_src", F.lit("bar")))

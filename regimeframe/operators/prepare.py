@@ -75,11 +75,18 @@ def _brackets(long: DataFrame, margin: float, accuracy: int) -> list[tuple]:
     ]
 
 
+def ranked_values(long: DataFrame) -> DataFrame:
+    """Distinct values of each feature with the rank of their last occurrence."""
+    counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("last_rank", F.sum("n").over(Window.partitionBy("feature").orderBy("value")))
+
+
 def exact_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Exact median and missing count of each feature, pooled over all rows.
 
     An approximate quantile sketch brackets the two middle ranks; only the values inside the
-    bracket (about 6 / accuracy of them) are ranked exactly, so no task holds a whole feature.
+    bracket (about 6 / accuracy of them) are ranked exactly. Equal values are counted before
+    they are ranked, so values that fill most rows don't meet in one task.
     The sketch's rank error bound keeps the middle inside the bracket; should a bracket miss
     anyway, it is widened and the check repeated, up to the full range of the feature.
     Returns (feature, ordinal, median, n_missing).
@@ -114,13 +121,12 @@ def exact_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 10_0
         log.warning("median bracket missed for %s; widening it", missed)
     checked = spark.createDataFrame(checked_rows, "feature string, n_missing long, below long, k1 long, k2 long")
 
-    ranked = bounded.filter(inside).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("feature").orderBy("value"))
-    ).join(F.broadcast(checked.select("feature", "below", "k1", "k2")), "feature")
-    rank = F.col("_r") + F.col("below")
-    picked = ranked.filter((rank == F.col("k1")) | (rank == F.col("k2")))
-    middle = picked.groupBy("feature").agg(
-        ((F.max_by("value", rank == F.col("k1")) + F.max_by("value", rank == F.col("k2"))) / 2.0).alias("median")
+    ranked = ranked_values(bounded.filter(inside)).join(F.broadcast(checked.select("feature", "below", "k1", "k2")), "feature")
+    last = F.col("last_rank") + F.col("below")
+    middle = ranked.groupBy("feature").agg(
+        ((F.min(F.when(last >= F.col("k1"), F.col("value"))) + F.min(F.when(last >= F.col("k2"), F.col("value")))) / 2.0).alias(
+            "median"
+        )
     )
     ordinals = F.create_map(*[x for i, f in enumerate(features, 1) for x in (F.lit(f), F.lit(i))])
     return checked.join(middle, "feature", "left").select(
@@ -153,6 +159,13 @@ class Scaling:
         rows = [(f, i, self.median[f], self.mean[f], self.stddev[f]) for i, f in enumerate(self.features, 1)]
         return spark.createDataFrame(rows, "feature string, ordinal int, median double, mean double, stddev double")
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Scaling:
+        """The statistics written by :meth:`table`; one row per feature."""
+        rows = table.orderBy("ordinal").collect()
+        columns = ({r.feature: r[name] for r in rows} for name in ("median", "mean", "stddev"))
+        return cls(tuple(r.feature for r in rows), *columns)
+
 
 def _filled(f: str, median) -> F.Column:
     return F.coalesce(F.col(f), F.lit(median).cast("double")) if median is not None else F.col(f)
@@ -173,7 +186,7 @@ def fit_scaling(rows: DataFrame, features: Sequence[str]) -> Scaling:
     )
 
 
-def apply_scaling(rows: DataFrame, scaling: Scaling) -> DataFrame:
+def apply_scaling(rows: DataFrame, scaling: Scaling, keep: Sequence[str] = ("regime",)) -> DataFrame:
     """Fill nulls with the median, then (x - mean) / deviation; 0 where the deviation is 0 or unknown."""
     out = []
     for f in scaling.features:
@@ -184,7 +197,7 @@ def apply_scaling(rows: DataFrame, scaling: Scaling) -> DataFrame:
             x = _filled(f, scaling.median[f])
             scaled = (x - F.lit(float(scaling.mean[f]))) / F.lit(float(std))
             out.append(F.coalesce(scaled, F.lit(0.0)).alias(f))
-    return rows.select(ENTITY, PERIOD, *out, "regime")
+    return rows.select(ENTITY, PERIOD, *out, *keep)
 
 
 def entity_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:

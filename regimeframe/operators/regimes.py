@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, PERIOD
-from regimeframe.sources.tables import bounded_broadcast
 
 
 def regime_distribution(enriched: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def regime_by_group(enriched: DataFrame, economies: DataFrame) -> DataFrame:
     most four rows per entity instead of every month.
     """
     per_entity = enriched.groupBy(ENTITY, "regime").agg(F.count(F.lit(1)).alias("_n"))
-    groups = bounded_broadcast(economies.select(ENTITY, "kind", "region"))
+    groups = economies.select(ENTITY, "kind", "region")
     joined = per_entity.join(groups, ENTITY)
     counts = joined.groupBy("kind", "region", "regime").agg(F.sum("_n").alias("n_months"))
     group_total = F.sum("n_months").over(Window.partitionBy("kind", "region"))

@@ -13,7 +13,7 @@ from regimeframe.operators import merge, scores
 from regimeframe.operators.ingest import valid_observations
 from regimeframe.plans.panel import panel_from_tables
 from regimeframe.sources import exchange
-from regimeframe.sources.tables import Tables, bucket_of, materialize, upsert, workspace
+from regimeframe.sources.tables import Tables, bucket_of, materialize, read_bucketed, upsert, workspace
 
 
 def panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +44,9 @@ def merge_observation_batch(
     """
     batch_cells = merge.cell_winners(batch)
     touched = [r.bucket for r in batch_cells.select(bucket_of(ENTITY, buckets).alias("bucket")).distinct().collect()]
-    stored_cells = spark.read.parquet(cell_table).filter(F.col("bucket").isin(touched)).drop("bucket")
+    stored_cells = read_bucketed(spark, cell_table, batch_cells.schema, touched)
     changed = materialize(merge.newer_cells(batch_cells, stored_cells))
-    current = spark.read.parquet(panel_table).filter(F.col("bucket").isin(touched)).drop("bucket")
+    current = read_bucketed(spark, panel_table, merge.panel_from_cells(batch_cells).schema, touched)
     new_rows = merge.rows_with_changes(current, changed)
     changes = materialize(merge.row_changes(new_rows, current))
     upsert(spark, panel_table, changes.drop("action"), [ENTITY, PERIOD], ENTITY, buckets)

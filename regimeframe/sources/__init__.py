@@ -1,6 +1,6 @@
 """Declared schemas, table readers and exchange formats."""
 
 from regimeframe.sources.schemas import SCHEMAS
-from regimeframe.sources.tables import Tables, bounded_broadcast, workspace
+from regimeframe.sources.tables import Tables, workspace
 
-__all__ = ["SCHEMAS", "Tables", "bounded_broadcast", "workspace"]
+__all__ = ["SCHEMAS", "Tables", "workspace"]

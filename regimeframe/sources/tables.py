@@ -1,4 +1,4 @@
-"""Reading landed tables, bounded broadcasts and the job workspace."""
+"""Reading landed tables, the job workspace and bucketed upserts."""
 
 from __future__ import annotations
 
@@ -6,13 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from regimeframe.sources.schemas import SCHEMAS
 
-# Dimension tables broadcast to joins only while they stay under this many rows; for the narrow
-# catalog, view and economy tables that is about Spark's default 10 MB broadcast threshold.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 class Tables:
     """Reader of the landed Parquet tables in one folder, each with its declared schema.
@@ -47,16 +44,6 @@ class Tables:
         raise AttributeError(name)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that the table is small; otherwise shuffle-join it.
-
-    Meant for dimension tables (catalogs, views, known periods). The row count is one cheap
-    job on a small table; a table over the limit is joined by the ordinary shuffle join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
@@ -121,7 +108,7 @@ def upsert(
     replaces and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(spark)
-    if rows.isEmpty():
+    if rows.isEmpty() and table_exists(spark, path):
         return
     rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
     if table_exists(spark, path):
@@ -139,6 +126,12 @@ def upsert(
     )
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`upsert`, without its bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    """A table written by :func:`upsert`, or only some of its buckets, without the bucket column.
+
+    A table that does not exist yet, or has no rows, is empty.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(path)
+    return (table if buckets is None else table.filter(F.col("bucket").isin(buckets))).drop("bucket")

@@ -7,7 +7,7 @@ import random
 
 from regimeframe.config import PANEL_COLUMNS
 
-# A made-up series catalog for the tests, shaped like the landed one.
+# The series ids, names, frequencies and kinds of the landed catalog; units and descriptions are made up.
 CATALOG_ROWS = [
     ("CPI_ALL", "cpi_index", "M", "macro", "index level", "prices"),
     ("CPI_CORE", "core_cpi_index", "M", "macro", "index level", "core prices"),

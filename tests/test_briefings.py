@@ -115,7 +115,7 @@ def test_known_periods_pass_and_skip(spark):
 def _snapshot(spark, gdp):
     """A made-up indicator snapshot for the tests."""
     return spark.createDataFrame(
-        [(1, "March 2026", 0.71, 0.56, 2.4, 2.4, 2.56, 4.4, gdp, 0.8, 1, 4, -0.16)],
+        [(1, "March 2026", 1.13, 0.42, 3.1, 2.9, 2.27, 5.2, gdp, 12.5, 1, 4, 0.83)],
         "entity_id bigint, date string, spread_3m10y double, spread_2y10y double, cpi_yoy double, core_cpi_yoy double, "
         "breakeven_5y double, unemployment double, gdp_yoy double, recession_prob double, inversion_flag int, "
         "inversion_duration int, breakeven_gap double",
@@ -123,7 +123,7 @@ def _snapshot(spark, gdp):
 
 
 def _current(spark):
-    df = score_rows(spark, [(1, D, "v1", [0.983, 0.007, 0.003, 0.007], TS)])
+    df = score_rows(spark, [(1, D, "v1", [0.86, 0.05, 0.04, 0.05], TS)])
     return scores.current_prediction(df)
 
 
@@ -135,7 +135,7 @@ def test_prompt_contents(spark):
     views = spark.createDataFrame(VIEWS, ASSET_VIEWS)
     stale = spark.createDataFrame([(1, D)], "entity_id bigint, regime_date date")
     prompt = briefings.build_prompts(stale, _current(spark), _snapshot(spark, 0.0), views).first().prompt
-    assert "March 2026" in prompt and "Deflation with 98.3% confidence" in prompt
+    assert "March 2026" in prompt and "Deflation with 86.0% confidence" in prompt
     assert "GDP growth pending" in prompt and "inverted for 4 consecutive months" in prompt
     assert all(f"Asset{i}: Weak — reason {i}" in prompt for i in range(1, 7))
     assert "three sentences" in prompt
@@ -154,8 +154,8 @@ def test_failed_generation_falls_back(spark):
     table = briefings.refresh_briefings(_current(spark), stored, _snapshot(spark, 0.7), views, failing_client, generated_at=F.lit(TS))
     row = table.first()
     assert row.narrative == (
-        "Deflation regime with 98.3% confidence as of March 2026. CPI inflation is 2.4% and the 3M/10Y spread is "
-        "0.71%. Watch the next inflation and jobs releases for signs of a regime change."
+        "Deflation regime with 86.0% confidence as of March 2026. CPI inflation is 3.1% and the 3M/10Y spread is "
+        "1.13%. Watch the next inflation and jobs releases for signs of a regime change."
     )
     assert [i.asset for i in row.implications] == [f"Asset{i}" for i in range(1, 7)]
     assert table.schema == STORED_BRIEFINGS

@@ -27,7 +27,7 @@ def test_upsert_replaces_inserts_and_leaves_other_buckets(spark, scratch):
     touched = changes.select(bucket_of("entity_id", 4).alias("b")).distinct().first().b
     upsert(spark, table, changes, ["entity_id", "month"], "entity_id", buckets=4)
 
-    got = {(r.entity_id, r.month): r.value for r in read_bucketed(spark, table).collect()}
+    got = {(r.entity_id, r.month): r.value for r in read_bucketed(spark, table, changes.schema).collect()}
     expected = {(e, m): v for e, m, v in rows}
     expected[(3, 1)] = -1.0
     expected[(3, 7)] = -2.0
@@ -38,7 +38,9 @@ def test_upsert_replaces_inserts_and_leaves_other_buckets(spark, scratch):
             assert after[name] == files, name
 
 
-def test_upsert_of_nothing_changes_nothing(spark, scratch):
+def test_empty_and_missing_tables_read_as_empty(spark, scratch):
     table = os.path.join(scratch, "empty")
     upsert(spark, table, spark.createDataFrame([], "entity_id bigint, value double"), ["entity_id"], "entity_id")
-    assert not os.path.exists(table)
+    schema = spark.createDataFrame([], "entity_id bigint, value double").schema
+    assert read_bucketed(spark, table, schema).collect() == []
+    assert read_bucketed(spark, os.path.join(scratch, "missing"), schema).collect() == []
