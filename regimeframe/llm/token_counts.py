@@ -26,8 +26,8 @@ MARK = "▁"
 NORMAL_PIECE = 1
 
 # Compiled states and remembered words of one worker; beyond these it starts afresh.
-STATE_LIMIT = 150_000
-WORD_LIMIT = 250_000
+STATE_LIMIT = 400_000
+WORD_LIMIT = 400_000
 
 
 class CountingTransducer:
