@@ -5,7 +5,8 @@ transpose holds the overlap of every pair, but almost all of it can be ruled out
 
 * Two sets of sizes x <= y with similarity t or more differ in at most (1 - t) / t * x members.
   If the n-gram columns are cut into more blocks than that, a linked pair agrees completely in
-  at least one block. Documents that share no block content are never multiplied.
+  at least one block. Documents that share no block content are never multiplied. Columns that
+  very many documents share can be left out of the blocks, because that only removes differences.
 * Within the remaining groups the product runs block by block. Rare columns come first: a pair
   without overlap in them cannot reach the bound any more and is dropped.
 """
@@ -17,9 +18,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimeframe.llm.batches import hashed_sample
 from regimeframe.llm.components import connected_components
 from regimeframe.llm.hashed_words import mix, shingle_hashes, word_hashes
 from regimeframe.llm.staging import staged
@@ -29,6 +32,10 @@ CLASS_GROWTH = 1.3
 # Limits of one product: documents in it and members of their sets, for each side.
 BLOCK_DOCUMENTS = 4096
 BLOCK_MEMBERS = 1_000_000
+# Columns are left out of the blocks if this many of about SAMPLE_ROWS documents have them. The
+# choice changes how many documents are multiplied, never the result.
+SAMPLE_ROWS = 2_000
+COMMON_ROWS = 5
 
 
 def _size_classes(percent: int) -> list[int]:
@@ -39,9 +46,11 @@ def _size_classes(percent: int) -> list[int]:
     return sizes
 
 
-def _block_contents(members: np.ndarray, percent: int, classes: list[int]) -> np.ndarray:
+def _block_contents(members: np.ndarray, percent: int, classes: list[int], common: np.ndarray) -> np.ndarray:
     """Hashes of a set's column blocks, for its size class and the one below if it reaches there."""
     size = len(members)
+    if len(common):
+        members = members[common[np.minimum(np.searchsorted(common, members), len(common) - 1)] != members]
     own = int(np.searchsorted(classes, size))
     found = []
     scattered = np.concatenate([[np.uint64(0)], np.cumsum(mix(members ^ np.uint64(0x5DEECE66D)))])
@@ -49,7 +58,7 @@ def _block_contents(members: np.ndarray, percent: int, classes: list[int]) -> np
         if k < 1 or (k < own and size * percent > 100 * classes[k]):
             continue
         most = classes[k] * (100 - percent) // percent
-        spare = most // 20
+        spare = most // 8
         blocks = most + 1 + spare
         cuts = np.searchsorted(members >> np.uint64(32), (np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks))
         contents = mix(np.diff(scattered[cuts]) + np.arange(blocks, dtype=np.uint64) + (np.uint64(k) << np.uint64(40)))
@@ -59,7 +68,20 @@ def _block_contents(members: np.ndarray, percent: int, classes: list[int]) -> np
     return np.concatenate(found) if found else members[:0]
 
 
-def _describe(words: int, percent: int):
+def _common_columns(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of the runs that many documents of a bounded sample share."""
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashed in word_hashes(batch.column("text").to_pylist(), fold_case=True):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_hashes(hashed, words).view(np.int64))], names=["column"])
+
+    sample = hashed_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_ROWS)
+    counted = sample.mapInArrow(columns, "column long").groupBy("column").count().where(F.col("count") >= COMMON_ROWS)
+    return np.sort(counted.toPandas()["column"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _describe(words: int, percent: int, common: Broadcast):
     classes = _size_classes(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +92,7 @@ def _describe(words: int, percent: int):
                 sizes.append(len(members))
                 sums.append(members.sum(dtype=np.uint64).view(np.int64))
                 others.append(mix(members).sum(dtype=np.uint64).view(np.int64))
-                blocks.append(_block_contents(members, percent, classes).view(np.int64))
+                blocks.append(_block_contents(members, percent, classes, common.value).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(b) for b in blocks])]).astype(np.int32)
             flat = np.concatenate(blocks) if blocks else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -156,9 +178,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     reachable by links. Null, empty and blank texts have size 0 and are linked with nothing.
     Repeated rows keep one result row each. A row without `doc_id` has no component.
     """
+    common = docs.sparkSession.sparkContext.broadcast(_common_columns(docs, words))
     described = staged(
         docs.select("doc_id", "text").mapInArrow(
-            _describe(words, percent), "doc_id long, n_shingles long, sum_1 long, sum_2 long, blocks array<long>"
+            _describe(words, percent, common), "doc_id long, n_shingles long, sum_1 long, sum_2 long, blocks array<long>"
         ),
         "document-sets",
     )
@@ -168,7 +191,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     firsts = (
         sized.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select("doc_id", "n_shingles", F.explode("blocks").alias("content"))
+        .select("doc_id", F.explode("blocks").alias("content"))
+        .repartition("content")  # one shuffle for the aggregation and the join
     )
     shared = firsts.groupBy("content").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     candidates = connected_components(firsts.join(shared, "content").select(F.col("doc_id").alias("a"), "b"))

@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                found.append(np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype=np.int32))
+                found.append(np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)))
                 waiting += len(found[-1])
                 if waiting >= BLOCK_IDS:
                     yield block()
