@@ -113,7 +113,7 @@ def upsert(
     rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
     if table_exists(spark, path):
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
+        current = spark.read.schema(rows.schema).parquet(path).filter(F.col("bucket").isin(touched))
         merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
         merged = merged.checkpoint(eager=True)
     else:
