@@ -19,10 +19,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimeframe.llm.batches import hashed_sample
+from regimeframe.llm.batches import hashed_sample, row_steps
 from regimeframe.llm.components import connected_components
 from regimeframe.llm.hashed_words import mix, shingle_hashes, word_hashes
 from regimeframe.llm.staging import staged
@@ -32,6 +32,8 @@ CLASS_GROWTH = 1.3
 # Limits of one product: documents in it and members of their sets, for each side.
 BLOCK_DOCUMENTS = 4096
 BLOCK_MEMBERS = 1_000_000
+# Block contents are gathered over texts of this many characters before they are shuffled.
+STEP_CHARS = 1 << 23
 # Columns are left out of the blocks if this many of about SAMPLE_ROWS documents have them. The
 # choice changes how many documents are multiplied, never the result.
 SAMPLE_ROWS = 2_000
@@ -81,44 +83,49 @@ def _common_columns(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(counted.toPandas()["column"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _describe(words: int, percent: int, common: Broadcast):
-    classes = _size_classes(percent)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(words: int):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, others, blocks = [], [], [], []
-            for hashed in word_hashes(batch.column("text").to_pylist(), fold_case=True):
+            found = np.zeros((3, len(batch)), dtype=np.uint64)
+            for k, hashed in enumerate(word_hashes(batch.column("text").to_pylist(), fold_case=True)):
                 members = shingle_hashes(hashed, words)
-                sizes.append(len(members))
-                sums.append(members.sum(dtype=np.uint64).view(np.int64))
-                others.append(mix(members).sum(dtype=np.uint64).view(np.int64))
-                blocks.append(_block_contents(members, percent, classes, common.value).view(np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(b) for b in blocks])]).astype(np.int32)
-            flat = np.concatenate(blocks) if blocks else np.zeros(0, np.int64)
+                found[:, k] = len(members), members.sum(dtype=np.uint64), mix(members).sum(dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(sums, pa.int64()),
-                    pa.array(others, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-                ],
-                names=["doc_id", "n_shingles", "sum_1", "sum_2", "blocks"],
+                [batch.column("doc_id"), *map(pa.array, found.view(np.int64))], names=["doc_id", "n_shingles", "sum_1", "sum_2"]
             )
 
-    return describe
+    return measure
 
 
-def _sets(words: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_hashes(h, words).tobytes() for h in word_hashes(batch.column("text").to_pylist(), fold_case=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("block"), pa.array(found, pa.binary())],
-                names=["doc_id", "block", "members"],
-            )
+def _first_holders(contents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id with each content, and every other holder once for each smallest id.
+
+    A pair of holders becomes a content of its own that only these two have, so a content that
+    very many documents share leaves a task as one row.
+    """
+    order = np.lexsort((ids, contents))
+    contents, ids = contents[order], ids[order]
+    first = np.diff(contents, prepend=~contents[:1]) != 0
+    lowest = ids[first][np.cumsum(first) - 1]
+    a, b = np.unique(np.stack([lowest, ids])[:, lowest != ids], axis=1)
+    pair = mix(mix(a.view(np.uint64)) + b.view(np.uint64))
+    return np.concatenate([contents[first], pair, pair]), np.concatenate([ids[first], a, b])
+
+
+def _hold(words: int, percent: int, common: Broadcast):
+    classes = _size_classes(percent)
 
-    return sets
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            lengths = np.array([len(text) for text in whole.column("text").to_pylist()])
+            for batch in row_steps(whole, lengths, STEP_CHARS):
+                hashed = word_hashes(batch.column("text").to_pylist(), fold_case=True)
+                blocks = [_block_contents(shingle_hashes(h, words), percent, classes, common.value) for h in hashed]
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(b) for b in blocks])
+                contents, ids = _first_holders(np.concatenate(blocks), ids)
+                yield pa.RecordBatch.from_arrays([pa.array(contents.view(np.int64)), pa.array(ids)], names=["content", "doc_id"])
+
+    return hold
 
 
 def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -158,11 +165,10 @@ def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Itera
         marked[own] = False
 
 
-def _multiply(percent: int):
+def _multiply(words: int, percent: int):
     def multiply(block: pa.Table) -> pa.Table:
-        ids = block.column("doc_id").to_numpy()
-        sets = [np.frombuffer(m, dtype=np.uint64) for m in block.column("members").to_pylist()]
-        found = np.array(list(linked_pairs(ids, sets, percent)), dtype=np.int64).reshape(-1, 2)
+        sets = [shingle_hashes(h, words) for h in word_hashes(block.column("text").to_pylist(), fold_case=True)]
+        found = np.array(list(linked_pairs(block.column("doc_id").to_numpy(), sets, percent)), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return multiply
@@ -179,23 +185,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Repeated rows keep one result row each. A row without `doc_id` has no component.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_columns(docs, words))
-    described = staged(
-        docs.select("doc_id", "text").mapInArrow(
-            _describe(words, percent, common), "doc_id long, n_shingles long, sum_1 long, sum_2 long, blocks array<long>"
-        ),
-        "document-sets",
-    )
+    texts = docs.select("doc_id", "text")
+    measured = staged(texts.mapInArrow(_measure(words), "doc_id long, n_shingles long, sum_1 long, sum_2 long"), "document-sets")
     same = ["n_shingles", "sum_1", "sum_2"]
-    sized = described.where("n_shingles > 0 and doc_id is not null")
+    sized = measured.where("n_shingles > 0 and doc_id is not null")
     copies = staged(sized.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "document-copies")
-    firsts = (
-        sized.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", F.explode("blocks").alias("content"))
-        .repartition("content")  # one shuffle for the aggregation and the join
+    held = (
+        texts.where("text is not null")
+        .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(_hold(words, percent, common), "content long, doc_id long")
     )
-    shared = firsts.groupBy("content").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    candidates = connected_components(firsts.join(shared, "content").select(F.col("doc_id").alias("a"), "b"))
+    earlier = Window.partitionBy("content").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates = connected_components(held.select(F.col("doc_id").alias("a"), F.first("doc_id").over(earlier).alias("b")))
 
     # Each candidate group is multiplied within one block, or as pairs of chunks if it is large.
     sizes = candidates.join(copies.select(F.col("first_id").alias("id"), "n_shingles"), "id")
@@ -216,16 +217,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             .alias("block"),
         )
     )
-    members = (
-        docs.select("doc_id", "text")
-        .join(placed, "doc_id")
-        .mapInArrow(_sets(words), "doc_id long, block struct<group: long, i: long, j: long>, members binary")
-        .dropDuplicates(["doc_id", "block"])
-    )
-    links = members.groupBy("block").applyInArrow(_multiply(percent), "a long, b long")
+    # The texts travel, because they are smaller than their sets. One shuffle serves both steps.
+    members = texts.where("text is not null").join(placed, "doc_id").repartition("block").distinct()
+    links = members.groupBy("block").applyInArrow(_multiply(words, percent), "a long, b long")
     components = connected_components(links)
     return (
-        described.drop("blocks")
+        measured
         .join(copies, same, "left")
         .join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"))
