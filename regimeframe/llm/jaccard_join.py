@@ -36,8 +36,8 @@ BLOCK_MEMBERS = 1_000_000
 STEP_CHARS = 1 << 23
 # Columns are left out of the blocks if this many of about SAMPLE_ROWS documents have them. The
 # choice changes how many documents are multiplied, never the result.
-SAMPLE_ROWS = 2_000
-COMMON_ROWS = 5
+SAMPLE_ROWS = 10_000
+COMMON_ROWS = 4
 
 
 def _size_classes(percent: int) -> list[int]:
@@ -78,7 +78,8 @@ def _common_columns(docs: DataFrame, words: int) -> np.ndarray:
             for hashed in word_hashes(batch.column("text").to_pylist(), fold_case=True):
                 yield pa.RecordBatch.from_arrays([pa.array(shingle_hashes(hashed, words).view(np.int64))], names=["column"])
 
-    sample = hashed_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_ROWS)
+    # Exact copies count once, since they never need to be multiplied.
+    sample = hashed_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_ROWS).dropDuplicates(["text"])
     counted = sample.mapInArrow(columns, "column long").groupBy("column").count().where(F.col("count") >= COMMON_ROWS)
     return np.sort(counted.toPandas()["column"].to_numpy(dtype=np.int64).view(np.uint64))
 
@@ -190,11 +191,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     same = ["n_shingles", "sum_1", "sum_2"]
     sized = measured.where("n_shingles > 0 and doc_id is not null")
     copies = staged(sized.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "document-copies")
-    held = (
-        texts.where("text is not null")
-        .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(_hold(words, percent, common), "content long, doc_id long")
-    )
+    # Copies are held too: they agree with their first document, and leaving them out would shuffle all texts.
+    held = texts.where("text is not null and doc_id is not null").mapInArrow(_hold(words, percent, common), "content long, doc_id long")
     earlier = Window.partitionBy("content").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     candidates = connected_components(held.select(F.col("doc_id").alias("a"), F.first("doc_id").over(earlier).alias("b")))
 
