@@ -205,8 +205,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared_blocks = max(ceil((small[0] or 0) / BLOCK_DOCUMENTS), ceil((small[1] or 0) / BLOCK_MEMBERS), 1)
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    # Only first copies are compared; the last join gives the others their first document's component.
     placed = (
-        candidates.join(groups, "component")
+        sizes.join(groups, "component")
         .select("id", "component", "chunks", chunk.alias("chunk"), other.alias("other"))
         .select(
             F.col("id").alias("doc_id"),

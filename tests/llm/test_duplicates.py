@@ -55,6 +55,26 @@ def test_large_groups_are_compared_in_chunks(spark, monkeypatch):
     assert got == expected_groups(texts, 3, 90)
 
 
+def test_exact_copies_are_compared_once(spark, monkeypatch):
+    multiply = jaccard_join._multiply
+
+    def limited(words, percent):
+        whole = multiply(words, percent)
+
+        def checked(block):
+            assert len(block) <= 2, f"{len(block)} texts in one product"
+            return whole(block)
+
+        return checked
+
+    monkeypatch.setattr(jaccard_join, "_multiply", limited)
+    text = prose(3, 80)
+    texts = {k: text for k in range(40)} | {40: text + " more"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 3, 90).collect()}
+    assert got == expected_groups(texts, 3, 90)
+
+
 def test_odd_rows(odd_docs, odd_texts, no_docs):
     rows = similar_documents(odd_docs, 3, 90).collect()
     assert len(rows) == len(odd_texts) + 1
