@@ -84,3 +84,43 @@ def test_licenses_are_found_anywhere_in_a_text(spark, odd_docs, no_docs):
     changed = NOTICES[7][1].replace("restriction", "limits")  # one changed word breaks five of its runs
     assert [r.notice for r in find_licenses(spark.createDataFrame([(1, changed)], "doc_id long, text string")).collect()] == [7]
     assert find_licenses(odd_docs).collect() == [] and find_licenses(no_docs).collect() == []
+
+
+BSD_START = """Copyright (c) 2020, Example. All rights reserved.
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+"""
+BSD_THIRD = """3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+BSD_END = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+GNU_HEADER = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+
+
+def test_variants_of_a_license_are_told_apart(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    # Made-up files with the usual license headers.
+    expected = [
+        (BSD_START + BSD_END, {"BSD", "BSD-2-Clause", reserved}),
+        (BSD_START + BSD_THIRD + BSD_END, {"BSD", "BSD-3-Clause", reserved}),
+        (GNU_HEADER.format("General Public License", "2"), {"GPL-2.0"}),
+        (GNU_HEADER.format("General Public License", "3"), {"GPL-3.0"}),
+        (GNU_HEADER.format("Lesser General Public License", "2.1"), {"LGPL-2.1"}),
+        (GNU_HEADER.format("Lesser General Public License", "3"), {"LGPL-3.0"}),
+        (GNU_HEADER.format("Affero General Public License", "3"), {"AGPL-3.0"}),
+        ("# SPDX-License-Identifier: MIT", {"MIT"}),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", {"GPL-2.0"}),
+        ("All rights reserved.", {reserved}),
+        ("All rights are reserved", set()),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = {k: set() for k in range(len(expected))}
+    for row in find_licenses(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {k: licenses for k, (_, licenses) in enumerate(expected)}
