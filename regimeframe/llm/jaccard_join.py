@@ -51,22 +51,34 @@ def _size_classes(percent: int) -> list[int]:
 def _block_contents(members: np.ndarray, percent: int, classes: list[int], common: np.ndarray) -> np.ndarray:
     """Hashes of a set's column blocks, for its size class and the one below if it reaches there."""
     size = len(members)
+    rare = members
     if len(common):
-        members = members[common[np.minimum(np.searchsorted(common, members), len(common) - 1)] != members]
+        rare = members[common[np.minimum(np.searchsorted(common, members), len(common) - 1)] != members]
     own = int(np.searchsorted(classes, size))
     found = []
-    scattered = np.concatenate([[np.uint64(0)], np.cumsum(mix(members ^ np.uint64(0x5DEECE66D)))])
+
+    def sums(of: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of each block's scattered members, and whether it has any."""
+        cuts = np.searchsorted(of >> np.uint64(32), (np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks))
+        scattered = np.concatenate([[np.uint64(0)], np.cumsum(mix(of ^ np.uint64(0x5DEECE66D)))])
+        return np.diff(scattered[cuts]), np.diff(cuts) > 0
+
     for k in (own, own - 1):
         if k < 1 or (k < own and size * percent > 100 * classes[k]):
             continue
         most = classes[k] * (100 - percent) // percent
-        spare = most // 8
+        # Small sets often leave some blocks empty, so they need a few spare ones too.
+        spare = most // 8 + 4
         blocks = most + 1 + spare
-        cuts = np.searchsorted(members >> np.uint64(32), (np.arange(blocks + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(blocks))
-        contents = mix(np.diff(scattered[cuts]) + np.arange(blocks, dtype=np.uint64) + (np.uint64(k) << np.uint64(40)))
+        content, filled = sums(rare, blocks)
         # A linked pair agrees in more than `spare` blocks, so up to `spare` empty ones can be left out.
-        filled = np.diff(cuts) > 0
-        found.append(contents[filled] if blocks - np.count_nonzero(filled) <= spare else contents)
+        # If there are more, blocks of common columns only count with these; otherwise all would look alike.
+        if blocks - np.count_nonzero(filled) > spare:
+            whole, present = sums(members, blocks)
+            content = np.where(filled, content, whole)
+            filled = present if blocks - np.count_nonzero(present) <= spare else np.ones(blocks, dtype=bool)
+        contents = mix(content + np.arange(blocks, dtype=np.uint64) + (np.uint64(k) << np.uint64(40)))
+        found.append(contents[filled])
     return np.concatenate(found) if found else members[:0]
 
 

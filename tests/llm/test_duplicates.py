@@ -75,6 +75,26 @@ def test_exact_copies_are_compared_once(spark, monkeypatch):
     assert got == expected_groups(texts, 3, 90)
 
 
+@pytest.mark.parametrize(("size", "n_common"), [(400, 380), (20, 0)])
+def test_unrelated_documents_share_no_block_content(size, n_common):
+    rng = np.random.default_rng(size)
+    sets = [np.unique(rng.integers(1 << 64, size=size, dtype=np.uint64)) for _ in range(100)]
+    common = np.unique(np.concatenate([rng.permutation(s)[:n_common] for s in sets]))
+    contents = np.concatenate([np.unique(jaccard_join._block_contents(s, 80, jaccard_join._size_classes(80), common)) for s in sets])
+    assert len(np.unique(contents)) == len(contents)
+
+
+def test_linked_documents_share_a_block_content():
+    rng = np.random.default_rng(0)
+    classes = jaccard_join._size_classes(80)
+    for size in [*range(5, 60), *range(60, 900, 7)] * 5:
+        members = rng.integers(1 << 64, size=size, dtype=np.uint64)
+        common = np.sort(members[rng.random(size) < rng.random()])
+        less = members[: -(-size * 80 // 100)]
+        held = [jaccard_join._block_contents(np.sort(s), 80, classes, common) for s in (members, less)]
+        assert len(np.intersect1d(*held))
+
+
 def test_odd_rows(odd_docs, odd_texts, no_docs):
     rows = similar_documents(odd_docs, 3, 90).collect()
     assert len(rows) == len(odd_texts) + 1
