@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeframe.llm.byte_pairs import decode_ids, encode_texts
+from regimeframe.llm.conversation_trie import conversation_trie, end_digests
 from regimeframe.llm.jaccard_join import similar_documents
 from regimeframe.llm.languages import fit_language_model, label_languages
 from regimeframe.llm.licenses import find_licenses
@@ -23,6 +26,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def described_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix tree of conversations with a digest of the conversations that end at each."""
+    trie = conversation_trie(turns, conversations)
+    described = trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left")
+    return described.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
 def _held_out() -> Column:
     """Whether a document is kept from training, to measure models on it."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
