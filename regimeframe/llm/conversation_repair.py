@@ -82,18 +82,19 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), held_
     ordered = with_faults(turns).sortWithinPartitions("conv_id", *back)
 
     def repair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, stack, ahead = None, None, None
+        current, stack, ahead, out = None, None, None, _Frames()
         for frame in frames:
             for conv, turn, role, text, fault in zip(frame.conv_id, _integers(frame.turn), frame.role, frame.text, frame.fault, strict=True):
                 if conv != current:
                     if stack:
-                        yield from _unwound(current, stack, costs)
+                        yield from out.take(current, _edits(stack, costs))
                     current, stack = conv, _Stack(held_chars)
                     ahead = (0, 2 * costs.insert, costs.insert, 0)
                 ahead, choices = _step(ahead, role[:1], fault, costs)
                 stack.push((choices, turn, role, text, fault), len(text))
         if stack:
-            yield from _unwound(current, stack, costs)
+            yield from out.take(current, _edits(stack, costs))
+        yield out.rest()
 
     return ordered.select("conv_id", "turn", "role", "text", "fault").mapInPandas(repair, REPAIRS)
 
@@ -170,21 +171,24 @@ def _edits(stack: _Stack, costs: EditCosts) -> Iterator[tuple]:
         at = _NEXT[at]
 
 
-def _unwound(conv: int, stack: _Stack, costs: EditCosts, rows: int = 5_000, chars: int = 8_000_000) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
-    for step, edit in enumerate(_edits(stack, costs)):
-        held.append((conv, step, *edit))
-        size += len(edit[3])
-        if len(held) == rows or size > chars:
-            yield _frame(held)
-            held, size = [], 0
-    if held:
-        yield _frame(held)
+class _Frames:
+    """Edits of many conversations gathered into frames of bounded size."""
 
+    def __init__(self, most_rows: int = 10_000, most_chars: int = 8_000_000):
+        self.most_rows, self.most_chars = most_rows, most_chars
+        self.rows, self.chars = [], 0
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[field.split()[0] for field in REPAIRS.split(", ")])
-    return frame.astype({"turn": "Int64"})
+    def take(self, conv: int, edits: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+        for step, edit in enumerate(edits):
+            self.rows.append((conv, step, *edit))
+            self.chars += len(edit[3])
+            if len(self.rows) >= self.most_rows or self.chars >= self.most_chars:
+                yield self.rest()
+
+    def rest(self) -> pd.DataFrame:
+        frame = pd.DataFrame(self.rows, columns=[field.split()[0] for field in REPAIRS.split(", ")])
+        self.rows, self.chars = [], 0
+        return frame.astype({"turn": "Int64"})
 
 
 SUMMARY = (
