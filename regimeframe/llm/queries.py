@@ -13,6 +13,7 @@ from regimeframe.llm.jaccard_join import similar_documents
 from regimeframe.llm.languages import fit_language_model, label_languages
 from regimeframe.llm.licenses import find_licenses
 from regimeframe.llm.packing import pack_documents
+from regimeframe.llm.personal_data import PATTERNS, find_personal_data, of_kind, span_texts
 from regimeframe.llm.quality_model import fit_quality_model, score_quality
 from regimeframe.llm.quality_rules import judge_quality
 from regimeframe.llm.token_counts import with_token_counts
@@ -100,3 +101,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices found in each document."""
     return find_licenses(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: entities by pattern, and the terms that give them away."""
+    found = find_personal_data(_table(spark, folder, "documents")).select("doc_id", "spans")
+    counts = [F.size(of_kind(F.col("spans"), kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    digest = F.sha2(span_texts(of_kind(F.col("spans"), *PATTERNS)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), span_texts(F.col("spans")).alias("spans"))
