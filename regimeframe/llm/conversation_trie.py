@@ -104,7 +104,7 @@ def _members(named: DataFrame) -> DataFrame:
         "conv_id", "depth", "owner", "is_end", "n_convs", "step",
         F.lag("owner").over(down).alias("parent_conv_id"), F.lag("step").over(down).alias("parent_step"),
         top.alias("shard"), ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"),
-    )
+    )
 
 
 def _subtree_totals(nodes: DataFrame, last_step: int | None) -> DataFrame:
@@ -121,7 +121,7 @@ def _subtree_totals(nodes: DataFrame, last_step: int | None) -> DataFrame:
         rows = ordered.select(
             "conv_id", "depth", "parent_conv_id", "parent_step", "n_convs", "children", "leaves",
             (F.col("saved") + F.col("below")).alias("saved"), (F.col("depth") == F.col("shard.depth")).alias("is_top"),
-        )
+        )
         done = done.union(staged(rows.mapInArrow(_pass_up, _TOTALS), "trie-totals"))
     return done
 
