@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, MODEL_FEATURES, PERIOD, SPLIT_DATE
-from regimeframe.operators import prepare
+from regimeframe.operators import analogues, prepare
 from regimeframe.plans.panel import enriched_from_tables, write_table
 from regimeframe.sources.tables import Tables, materialize, workspace
 
@@ -34,6 +34,20 @@ def build_matrix(
     return prepare.apply_scaling(kept, scaling), scaling
 
 
+def with_all_features(matrix: DataFrame) -> DataFrame:
+    """The matrix with every model feature in order; one left out for want of values is null in every row."""
+    missing = F.lit(None).cast("double")
+    features = [F.col(f) if f in matrix.columns else missing.alias(f) for f in MODEL_FEATURES]
+    return matrix.select(ENTITY, PERIOD, *features, "regime")
+
+
+def filled_features(matrix: DataFrame) -> list[str]:
+    """The matrix columns that hold values; a scaled feature has one in every row or in none."""
+    names = [c for c in matrix.columns if c not in (ENTITY, PERIOD, "regime")]
+    first = matrix.first()
+    return [c for c in names if first is None or first[c] is not None]
+
+
 def matrix_rows(spark: SparkSession, root: str) -> DataFrame:
     """(entity, period, regime) of the rows that enter the model matrix, without scaling."""
     enriched, features = matrix_inputs(spark, root)
@@ -77,7 +91,7 @@ def feature_matrix(spark: SparkSession, root: str, out: str | None = None, fit_b
     enriched, features = matrix_inputs(spark, root)
     matrix, scaling = build_matrix(enriched, features, fit_before)
     scaling.table(spark).write.parquet(f"{out}/statistics")
-    return write_table(matrix, f"{out}/matrix")
+    return write_table(with_all_features(matrix), f"{out}/matrix")
 
 
 def feature_matrix_build(spark: SparkSession, root: str) -> DataFrame:
@@ -104,3 +118,9 @@ def feature_matrix_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """The model matrix with every economy filled and scaled by its own statistics."""
     enriched, features = matrix_inputs(spark, root)
     return prepare.scale_by_entity(prepare.kept_rows(enriched, features), features)
+
+
+def regime_analogues(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The past months, in any economy, that most resemble each economy's current month."""
+    matrix = feature_matrix(spark, root)
+    return analogues.regime_analogues(matrix, filled_features(matrix), k)

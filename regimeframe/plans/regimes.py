@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimeframe.config import ENTITY, PERIOD, RegimeRules
-from regimeframe.operators import profile, regimes, windows
+from regimeframe.operators import profile, regimes, revisions, windows
 from regimeframe.operators.features import enrich_panel
 from regimeframe.plans.panel import current_regime_slice, enriched_from_tables, panel_from_tables
 from regimeframe.sources.tables import Tables
@@ -118,3 +118,9 @@ def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
 def regime_spells(spark: SparkSession, root: str) -> DataFrame:
     """Uninterrupted regime spells per economy."""
     return regimes.regime_spells(enriched_from_tables(Tables(spark, root)))
+
+
+def regime_call_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Which regime calls late data and revisions have overturned since the month first appeared."""
+    tables = Tables(spark, root)
+    return revisions.call_revisions(tables.observations, tables.series_catalog)
