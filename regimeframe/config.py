@@ -6,7 +6,7 @@ Every operator takes these as arguments; the defaults below are the standard pre
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 ENTITY = "entity_id"
 PERIOD = "period"
@@ -113,6 +113,5 @@ class BoostingParams:
     max_depth: int = 4
     step_size: float = 0.05
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
+    feature_subset: float = 0.8
     seed: int = 42
-    extra: dict = field(default_factory=dict)
