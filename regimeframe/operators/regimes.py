@@ -114,3 +114,34 @@ def regime_spells(enriched: DataFrame) -> DataFrame:
         F.max(PERIOD).alias("end_period"),
         F.count(F.lit(1)).cast("int").alias("n_months"),
     )
+
+
+def regime_synchrony(labels: DataFrame) -> DataFrame:
+    """How widely other entities shared the regime of each spell: at its start, on average and at its peak.
+
+    The share of a month is the fraction of the other entities with a label for it that have the same one, 0 without
+    others. Labels are counted once per month and regime, so no spells are compared with each other.
+    """
+    counts = labels.groupBy(PERIOD, "regime").agg(F.count(F.lit(1)).alias("_same"))
+    counts = counts.withColumn("_others", F.sum("_same").over(Window.partitionBy(PERIOD)) - 1)
+    share = F.coalesce(F.try_divide(F.col("_same") - 1, F.col("_others")), F.lit(0.0))
+    shares = labels.join(counts, [PERIOD, "regime"]).select(ENTITY, PERIOD, "regime", share.alias("share"))
+    w = Window.partitionBy(ENTITY).orderBy(PERIOD)
+    # A gap in the months ends a spell as a change of regime does.
+    follows = (F.lag("regime").over(w) == F.col("regime")) & (F.lag(PERIOD).over(w) == F.add_months(PERIOD, -1))
+    numbered = shares.withColumn("_starts", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("spell", F.sum("_starts").over(w))
+    peak = F.max_by(PERIOD, F.struct("share", -F.unix_date(PERIOD)))
+    return (
+        numbered.groupBy(ENTITY, "spell")
+        .agg(
+            F.first("regime").alias("regime"),
+            F.min(PERIOD).alias("first_month"),
+            F.max(PERIOD).alias("last_month"),
+            F.count(F.lit(1)).cast("int").alias("n_months"),
+            F.min_by("share", PERIOD).alias("share_start"),
+            F.avg("share").alias("share_mean"),
+            F.max("share").alias("share_peak"),
+            peak.alias("peak_month"),
+        )
+        .drop("spell")
+    )

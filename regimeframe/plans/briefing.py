@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, PERIOD
-from regimeframe.operators import briefings, evaluate, panels, scores
+from regimeframe.operators import audit, briefings, evaluate, panels, scores
 from regimeframe.plans.matrix import matrix_rows
 from regimeframe.plans.panel import enriched_from_tables
 from regimeframe.sources import exchange
@@ -142,3 +142,9 @@ def model_rule_agreement(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     labels = enriched_from_tables(tables).select(ENTITY, PERIOD, "regime")
     return evaluate.call_agreement(labels, stored_calls(tables.model_scores))
+
+
+def inputs_known_at_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """The latest figures known when each stored model call was made, and which have been revised since."""
+    tables = Tables(spark, root)
+    return audit.known_inputs(tables.model_scores, tables.observations, tables.series_catalog)

@@ -124,3 +124,8 @@ def regime_call_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Which regime calls late data and revisions have overturned since the month first appeared."""
     tables = Tables(spark, root)
     return revisions.call_revisions(tables.observations, tables.series_catalog)
+
+
+def regime_synchrony(spark: SparkSession, root: str) -> DataFrame:
+    """Which regime spells were local and which were shared by other economies."""
+    return regimes.regime_synchrony(label_regimes_carried_growth(spark, root))

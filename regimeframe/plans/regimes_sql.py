@@ -207,3 +207,17 @@ SELECT entity_id, spell, any_value(regime) AS regime, min(period) AS start_perio
 FROM numbered GROUP BY entity_id, spell
 """
 )
+
+REGIME_SYNCHRONY_SQL = f"""
+WITH labels AS ({LABEL_REGIMES_CARRIED_GROWTH_SQL}),
+shares AS (
+    SELECT *, coalesce((count(*) OVER (PARTITION BY period, regime) - 1) / nullif(count(*) OVER (PARTITION BY period) - 1, 0), 0) AS share,
+           lag(regime) OVER ({RUN}) IS DISTINCT FROM regime AS starts
+    FROM labels
+),
+spells AS (SELECT *, count(*) FILTER (starts) OVER ({RUN}) AS spell FROM shares)
+SELECT entity_id, any_value(regime) AS regime, min(period) AS first_month, max(period) AS last_month,
+       CAST(count(*) AS INTEGER) AS n_months, arg_min(share, period) AS share_start, avg(share) AS share_mean,
+       max(share) AS share_peak, (list(period ORDER BY share DESC, period))[1] AS peak_month
+FROM spells GROUP BY entity_id, spell
+"""
