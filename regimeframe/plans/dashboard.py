@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimeframe.config import PanelRules
-from regimeframe.operators import briefings, panels, profile
+from regimeframe.operators import briefings, panels, percentiles, profile
 from regimeframe.plans.panel import enriched_from_tables, write_table
 from regimeframe.sources.tables import Tables, materialize, workspace
 
@@ -53,3 +53,9 @@ def all_panels(spark: SparkSession, root: str, rules: PanelRules = PanelRules())
     summary = panels.dashboard_summary(panels.entity_summary(enriched, rules), alerts, rules)
     profile.trailing_history(enriched).write.parquet(f"{out}/histories")
     return write_table(summary, f"{out}/summary")
+
+
+def reading_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each economy's current readings are, from stored summaries of all histories."""
+    summaries = percentiles.history_summaries(enriched_from_tables(Tables(spark, root)))
+    return percentiles.reading_percentiles(write_table(summaries, f"{workspace(spark, 'reading_percentiles')}/summaries"))
