@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from regimeframe.llm.vocabulary import SPLIT_PATTERN, ranks
 
 # Distinct words that a worker remembers before it starts afresh.
 WORD_LIMIT = 300_000
+# Longer words, in bytes, are merged with a queue.
+LONG_WORD = 200
 # Texts are encoded in steps of this many characters, so their ids stay few at a time.
 STEP_CHARS = 1 << 23
 
@@ -30,6 +33,8 @@ def merge_ranked(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
     """Ids of one word after folding all merges, lowest rank first and leftmost on ties."""
     if word in rank_of:
         return [rank_of[word]]
+    if len(word) > LONG_WORD:
+        return _merge_long(word, rank_of)
     none = len(rank_of) + 1
     parts = [word[k : k + 1] for k in range(len(word))]
     pairs = [rank_of.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
@@ -44,6 +49,38 @@ def merge_ranked(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
     return [rank_of[part] for part in parts]
 
 
+def _merge_long(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
+    """The same for long words: a queue holds the pairs, and joined parts are skipped over."""
+    end = list(range(1, len(word) + 1))
+    before = list(range(-1, len(word) - 1))
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        middle = end[start]
+        if middle < len(word) and (rank := rank_of.get(word[start : end[middle]])) is not None:
+            heappush(queue, (rank, start, end[middle]))
+
+    for start in range(len(word)):
+        offer(start)
+    while queue:
+        _, start, stop = heappop(queue)
+        middle = end[start]
+        # Parts that have been joined since the pair was offered have another end, or none.
+        if not 0 < middle < len(word) or end[middle] != stop:
+            continue
+        end[start], end[middle] = stop, 0
+        if stop < len(word):
+            before[stop] = start
+        offer(start)
+        if before[start] >= 0:
+            offer(before[start])
+    parts, start = [], 0
+    while start < len(word):
+        parts.append(rank_of[word[start : end[start]]])
+        start = end[start]
+    return parts
+
+
 class _WordIds(dict):
     """Ids of words already seen by this worker, as bytes of 32-bit integers."""
 
@@ -62,7 +99,6 @@ def _worker_ids(vocabulary: bytes) -> _WordIds:
     return _WordIds(vocabulary)
 
 
-
 @lru_cache(maxsize=1)
 def _pieces(vocabulary: bytes) -> dict[int, bytes]:
     return {rank: piece for piece, rank in ranks(vocabulary).items()}

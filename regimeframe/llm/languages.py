@@ -129,9 +129,9 @@ def best_labels(scores: np.ndarray, first: np.ndarray, count: np.ndarray, penalt
     order = np.argsort(-count, kind="stable")
     first, count = first[order], count[order]
     active = len(count) - np.searchsorted(count[::-1], np.arange(1, (count[0] if len(count) else 0) + 1))
-    labels = np.zeros(len(scores), dtype=np.int8)
+    labels = np.zeros(len(scores), dtype=np.int32)
     changed = np.zeros(scores.shape, dtype=bool)
-    before = np.zeros(len(scores), dtype=np.int8)
+    before = np.zeros(len(scores), dtype=np.int32)
     total = np.zeros((len(count), scores.shape[1]), dtype=np.float64)
     for step, n in enumerate(active.tolist()):
         word, sums = first[:n] + step, total[:n]
@@ -155,9 +155,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0
 
     Columns: `doc_id`; `lang_pred`, the language of most letters; `score`, its share of the
     letters; and `spans`, the stretches of one language with their first and last character
-    positions. A null text or one without letters is `und` with score 0 and no spans. Every
-    input row gives one result row; other columns are ignored.
+    positions. A null text or one without letters is `und` with score 0 and no spans, and so is
+    every text if the model has learned no language. Every input row gives one result row; other columns are ignored.
     """
+    schema = "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+    if not model.languages:
+        nothing = F.array().cast("array<struct<start: bigint, end: bigint, lang: string>>")
+        return docs.select(F.col("doc_id").cast("long"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("spans"))
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +200,4 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 20.0
                     names=["doc_id", "lang_pred", "score", "spans"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(label, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimeframe.llm.staging import staged
-from regimeframe.llm.vocabulary import byte_encoder
+from regimeframe.llm.vocabulary import byte_encoder, encode_ids
 
 # Pieces that one task packs; every such group leaves only a few sequences partly empty.
 GROUP_PIECES = 32_768
@@ -62,7 +62,7 @@ def document_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: i
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.append(encode_ids(encoder, text or ""), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(row, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
             columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T

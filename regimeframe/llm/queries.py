@@ -70,7 +70,7 @@ def stored_token_ids(spark: SparkSession, folder: str, vocabulary: str = "byte_b
     """Write all documents' token ids to compressed files and describe what is read back."""
     path = workspace(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), vocabulary_file(vocabulary), path, end_id=2)
-    return read_token_files(spark.read.schema(FILE_SCHEMA).parquet(path)).drop("ids")
+    return read_token_files(spark.read.schema(FILE_SCHEMA).parquet(path), with_ids=False)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimeframe.llm.vocabulary import byte_encoder
+from regimeframe.llm.vocabulary import byte_encoder, encode_ids
 
 BLOCK_IDS = 1 << 20
-ROUNDS = 8
 # A pair must occur this often in a block to become a rule.
 LEAST_USES = 24
 _SLOTS = 1 << 20
@@ -40,12 +39,14 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
     owner = np.repeat(np.arange(len(sizes)), sizes)
     rules: list[np.ndarray] = []
     following = first_rule
-    for _ in range(ROUNDS):
-        left, right = symbols[:-1], symbols[1:]
-        inside = owner[:-1] == owner[1:]
+    # Where a pair may be frequent. Later that can only be next to new symbols, or where a frequent pair was left.
+    open_at = np.arange(len(symbols) - 1)
+    while len(open_at := open_at[owner[open_at] == owner[open_at + 1]]):
+        left, right = symbols[open_at], symbols[open_at + 1]
         slot = (left * 0x9E3779B1 + right * 0x85EBCA6B) & (_SLOTS - 1)
-        common = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=_SLOTS)[slot] >= LEAST_USES))
-        pairs, which, uses = np.unique(left[common] << 32 | right[common], return_inverse=True, return_counts=True)
+        often = np.bincount(slot, minlength=_SLOTS)[slot] >= LEAST_USES
+        common = open_at[often]
+        pairs, which, uses = np.unique(left[often] << 32 | right[often], return_inverse=True, return_counts=True)
         chosen = uses >= LEAST_USES
         if not chosen.any():
             break
@@ -54,12 +55,16 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
         order[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
         weight[common] = np.where(chosen, order, 0)[which]
         # Of overlapping pairs the most frequent one is replaced; in a run of one pair, the first.
-        kept = np.flatnonzero((weight[:-1] > np.concatenate([[0], weight[:-2]])) & (weight[:-1] >= weight[1:]))
+        kept = common[(weight[common] > np.where(common > 0, weight[common - 1], 0)) & (weight[common] >= weight[common + 1])]
         number = np.cumsum(chosen) - 1 + following
         symbols[kept] = number[which[np.searchsorted(common, kept)]]
         stays = np.ones(len(symbols), dtype=bool)
         stays[kept + 1] = False
+        again = stays & (weight[:-1] > 0)
+        again[kept[kept > 0] - 1] = True
+        again[np.maximum(kept - 2, 0)] = True  # the symbol before, if the one between has gone
         symbols, owner = symbols[stays], owner[stays]
+        open_at = np.flatnonzero(again[stays][:-1])
         rules.append(np.stack([pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF], axis=1))
         following += int(chosen.sum())
     return np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), symbols, np.bincount(owner, minlength=len(sizes))
@@ -120,7 +125,7 @@ def write_token_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                found.append(np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id)))
+                found.append(np.append(encode_ids(encoder, text or ""), np.uint32(end_id)))
                 waiting += len(found[-1])
                 if waiting >= BLOCK_IDS:
                     yield block()
@@ -154,11 +159,11 @@ def block_documents(row: dict, wanted: set[int] | None = None) -> Iterator[tuple
             yield k, int(offsets[k]), expand(symbols[starts[k] : starts[k + 1]], rules, row["first_rule"])
 
 
-def read_token_files(blocks: DataFrame, wanted: list[int] | None = None) -> DataFrame:
+def read_token_files(blocks: DataFrame, wanted: list[int] | None = None, with_ids: bool = True) -> DataFrame:
     """Documents of token files read as `blocks`, or only the `wanted` ones.
 
     Columns: `doc_id`, `start` (ids of all documents before it), `n_tokens`, and `ids_crc32`, the
-    checksum of the ids as little-endian unsigned 32-bit integers, and `ids`.
+    checksum of the ids as little-endian unsigned 32-bit integers, and `ids`, unless only the others are needed.
     """
     totals = blocks.groupBy("shard").agg(F.sum("n_ids").alias("total"))
     before = F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
@@ -171,14 +176,14 @@ def read_token_files(blocks: DataFrame, wanted: list[int] | None = None) -> Data
                 row = batch.slice(k, 1).to_pylist()[0]
                 first = row["before"] + row["shard_start"]
                 found = [
-                    (row["doc_ids"][at], first + offset, len(ids), zlib.crc32(ids.astype("<u4")), ids.astype(np.int32))
+                    (row["doc_ids"][at], first + offset, len(ids), zlib.crc32(ids.astype("<u4")), *([ids.astype(np.int32)] * with_ids))
                     for at, offset, ids in block_documents(row, chosen)
                 ]
                 if found:
                     columns = list(zip(*found, strict=True))
-                    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
-                    )
+                    types = [*[pa.int64()] * 4, *[pa.list_(pa.int32())] * with_ids]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+    fields = ["doc_id long", "start long", "n_tokens long", "ids_crc32 long", *["ids array<int>"] * with_ids]
+    names = [field.split()[0] for field in fields]
+    return placed.mapInArrow(read, ", ".join(fields))

@@ -7,11 +7,16 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
+import regex
 import tiktoken
 
 # The pattern that splits text into words before byte-pair merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space beyond this length would exhaust the matcher of the pattern above.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file; the folder defaults to the environment's TOKENIZER_DIR."""
@@ -46,3 +51,19 @@ def byte_encoder(data: bytes) -> tiktoken.Encoding:
     """Encoder with the ids of a byte-level `.json` vocabulary, its added tokens included."""
     added = {token["content"]: token["id"] for token in json.loads(data)["added_tokens"]}
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(data), special_tokens=added)
+
+
+def encode_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text with its special tokens; very long white space is merged on its own.
+
+    The pattern makes one word of white space, but leaves the last character to the word that follows.
+    """
+    found, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or any(text.startswith(token, run.end()) for token in encoder.special_tokens_set)
+        end = run.end() - (not ends)
+        found.append(encoder.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        found.append(np.array(encoder._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
+        done = end
+    found.append(encoder.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(found) if len(found) > 1 else found[0]

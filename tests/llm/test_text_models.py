@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from regimeframe.llm.languages import UNDETERMINED, fit_language_model, label_languages
+from regimeframe.llm.languages import UNDETERMINED, best_labels, fit_language_model, label_languages
 from regimeframe.llm.licenses import NOTICES, find_licenses
 from regimeframe.llm.quality_model import fit_quality_model, keep_good, score_quality
 from regimeframe.llm.quality_rules import Rule, judge_quality, ordered_by_benefit
@@ -124,3 +127,29 @@ def test_variants_of_a_license_are_told_apart(spark):
     for row in find_licenses(docs).collect():
         found[row.doc_id].add(row.license)
     assert found == {k: licenses for k, (_, licenses) in enumerate(expected)}
+
+
+def test_without_a_learned_language_every_text_is_undetermined(spark, odd_docs):
+    model = fit_language_model(odd_docs)
+    rows = label_languages(odd_docs, model).collect()
+    assert len(rows) == odd_docs.count()
+    assert {(row.lang_pred, row.score, len(row.spans)) for row in rows} == {("und", 0.0, 0)}
+
+
+def test_word_labels_equal_a_search_through_all_of_them():
+    rng = np.random.default_rng(2)
+    for _ in range(30):
+        scores = rng.normal(size=(5, 3)) * 3
+        penalty = float(rng.uniform(0, 4))
+        labels = best_labels(scores, np.array([0]), np.array([5]), penalty)
+
+        def worth(path, scores=scores, penalty=penalty):
+            return scores[np.arange(5), path].sum() - penalty * np.count_nonzero(np.diff(path))
+
+        assert worth(labels) == pytest.approx(max(worth(np.array(path)) for path in itertools.product(range(3), repeat=5)))
+
+
+def test_many_languages_keep_their_numbers():
+    scores = np.zeros((2, 300))
+    scores[:, 280] = 1.0
+    assert best_labels(scores, np.array([0]), np.array([2]), 1.0).tolist() == [280, 280]

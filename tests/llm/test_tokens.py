@@ -11,11 +11,11 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from regimeframe.llm.byte_pairs import decode_ids, encode_texts
+from regimeframe.llm.byte_pairs import decode_ids, encode_texts, merge_ranked
 from regimeframe.llm.packing import pack_documents, pack_lengths
 from regimeframe.llm.token_counts import with_token_counts
-from regimeframe.llm.token_files import FILE_SCHEMA, compress, expand, read_token_files, rule_lengths, write_token_files
-from regimeframe.llm.vocabulary import SPLIT_PATTERN, ranks, vocabulary_file
+from regimeframe.llm.token_files import FILE_SCHEMA, LEAST_USES, compress, expand, read_token_files, rule_lengths, write_token_files
+from regimeframe.llm.vocabulary import SPLIT_PATTERN, byte_encoder, encode_ids, ranks, vocabulary_file
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,36 @@ def test_grammar_expands_to_the_ids_and_saves_space():
     assert (expand(symbols, rules, 50) == ids).all() and len(symbols) < len(ids) / 10
     assert rule_lengths(rules, 50)[-1] == len(expand(np.array([50 + len(rules) - 1]), rules, 50))
     assert (expand(symbols[: per_document[0]], rules, 50) == ids[:400]).all()
+
+
+def test_very_long_runs_equal_the_library(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = byte_encoder(vocabulary_file("byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "x" + " \n" * 60_000 + "\ty", "q" + " " * 70_000 + "<|endoftext|>z", "x" * 1_000_000]
+    for text in texts:
+        assert encode_ids(encoder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+    docs = spark.createDataFrame(list(enumerate(texts[:2])), "doc_id long, text string")
+    packed = pack_documents(docs, vocabulary_file("byte_bpe_50k.json")).groupBy("doc_id").sum("length").collect()
+    assert dict(packed) == {k: len(encode_ids(encoder, text)) + 1 for k, text in enumerate(texts[:2])}
+
+
+def test_long_words_merge_as_short_ones_do():
+    vocabulary = vocabulary_file("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(vocabulary), special_tokens={})
+    rng = np.random.default_rng(6)
+    for _ in range(100):
+        word = "".join(rng.choice(["the", "an", "x", "é", "ing", "q"], size=rng.integers(70, 400)))
+        assert merge_ranked(word.encode(), ranks(vocabulary)) == library.encode_ordinary(word)
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 1_000, 700)
+    documents = [np.concatenate([rng.integers(0, 1_000, 20), passage]) for _ in range(60)] + [np.zeros(5_000, dtype=np.int64)]
+    sizes = np.array([len(d) for d in documents])
+    rules, symbols, per_document = compress(np.concatenate(documents), sizes, first_rule=1_000)
+    assert (expand(symbols, rules, 1_000) == np.concatenate(documents)).all()
+    owner = np.repeat(np.arange(len(sizes)), per_document)
+    inside = owner[:-1] == owner[1:]
+    pairs, uses = np.unique(np.stack([symbols[:-1], symbols[1:]])[:, inside], axis=1, return_counts=True)
+    assert uses.max() < 2 * LEAST_USES and per_document[:60].max() <= 25
