@@ -22,7 +22,6 @@ from regimeframe.llm.vocabulary import byte_encoder, encode_ids
 BLOCK_IDS = 1 << 20
 # A pair must occur this often in a block to become a rule.
 LEAST_USES = 24
-_SLOTS = 1 << 20
 
 FILE_SCHEMA = (
     "shard int, shard_start long, n_ids long, doc_ids array<long>, doc_sizes array<int>, doc_symbols array<int>, "
@@ -35,39 +34,53 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
 
     `sizes` holds the documents' numbers of ids; symbols from `first_rule` on stand for rules.
     """
-    symbols = ids.astype(np.int64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    symbols = np.append(ids.astype(np.int64), -1)
+    end = len(ids)
+    # Symbols stay in place and know their neighbours in the same document, so a round costs what it changes.
+    after = np.arange(1, end + 2, dtype=np.int32)
+    after[np.cumsum(sizes) - 1] = after[end] = end
+    before = np.full(end + 1, end, dtype=np.int32)
+    before[after[:end]] = np.arange(end, dtype=np.int32)
+    before[end] = end
+    weight, marked = np.zeros(end + 1, dtype=np.int32), np.zeros(end + 1, dtype=bool)
     rules: list[np.ndarray] = []
     following = first_rule
     # Where a pair may be frequent. Later that can only be next to new symbols, or where a frequent pair was left.
-    open_at = np.arange(len(symbols) - 1)
-    while len(open_at := open_at[owner[open_at] == owner[open_at + 1]]):
-        left, right = symbols[open_at], symbols[open_at + 1]
-        slot = (left * 0x9E3779B1 + right * 0x85EBCA6B) & (_SLOTS - 1)
-        often = np.bincount(slot, minlength=_SLOTS)[slot] >= LEAST_USES
+    open_at = np.flatnonzero(after[:end] != end)
+    while len(open_at):
+        left, right = symbols[open_at], symbols[after[open_at]]
+        slots = 1 << min(20, len(open_at).bit_length() + 1)
+        slot = (left * 0x9E3779B1 + right * 0x85EBCA6B >> 5) & (slots - 1)
+        often = np.bincount(slot, minlength=slots)[slot] >= LEAST_USES
         common = open_at[often]
         pairs, which, uses = np.unique(left[often] << 32 | right[often], return_inverse=True, return_counts=True)
         chosen = uses >= LEAST_USES
         if not chosen.any():
             break
-        weight = np.zeros(len(symbols) + 1, dtype=np.int64)
-        order = np.empty(len(uses), dtype=np.int64)
+        order = np.empty(len(uses), dtype=np.int32)
         order[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
         weight[common] = np.where(chosen, order, 0)[which]
         # Of overlapping pairs the most frequent one is replaced; in a run of one pair, the first.
-        kept = common[(weight[common] > np.where(common > 0, weight[common - 1], 0)) & (weight[common] >= weight[common + 1])]
-        number = np.cumsum(chosen) - 1 + following
-        symbols[kept] = number[which[np.searchsorted(common, kept)]]
-        stays = np.ones(len(symbols), dtype=bool)
-        stays[kept + 1] = False
-        again = stays & (weight[:-1] > 0)
-        again[kept[kept > 0] - 1] = True
-        again[np.maximum(kept - 2, 0)] = True  # the symbol before, if the one between has gone
-        symbols, owner = symbols[stays], owner[stays]
-        open_at = np.flatnonzero(again[stays][:-1])
+        taken = (weight[common] > weight[before[common]]) & (weight[common] >= weight[after[common]])
+        kept, number = common[taken], np.cumsum(chosen) - 1 + following
+        left_over = common[(weight[common] > 0) & ~taken]
+        weight[common] = 0
+        symbols[kept] = number[which[taken]]
+        gone = after[kept]
+        after[kept] = after[gone]
+        before[after[kept]] = kept
+        before[end] = end
+        symbols[gone] = -1
+        for places in (kept, before[kept], left_over):
+            marked[places] = True
+        open_at = np.flatnonzero(marked)
+        marked[open_at] = False
+        open_at = open_at[(symbols[open_at] >= 0) & (after[open_at] != end)]
         rules.append(np.stack([pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF], axis=1))
         following += int(chosen.sum())
-    return np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), symbols, np.bincount(owner, minlength=len(sizes))
+    stays = symbols[:end] >= 0
+    per_document = np.add.reduceat(stays, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), symbols[:end][stays], per_document
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:

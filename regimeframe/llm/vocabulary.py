@@ -15,7 +15,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # White space beyond this length would exhaust the matcher of the pattern above.
-_LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
+_LONG = 50_000
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{_LONG},}}+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -58,6 +59,8 @@ def encode_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
 
     The pattern makes one word of white space, but leaves the last character to the word that follows.
     """
+    if len(text) < _LONG:
+        return encoder.encode_to_numpy(text, allowed_special="all")
     found, done = [], 0
     for run in _LONG_SPACE.finditer(text):
         ends = run.end() == len(text) or any(text.startswith(token, run.end()) for token in encoder.special_tokens_set)
@@ -66,4 +69,4 @@ def encode_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
         found.append(np.array(encoder._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
         done = end
     found.append(encoder.encode_to_numpy(text[done:], allowed_special="all"))
-    return np.concatenate(found) if len(found) > 1 else found[0]
+    return np.concatenate(found)
