@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regimeframe.llm.vocabulary import byte_encoder, encode_ids
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 # A pair must occur this often in a block to become a rule.
 LEAST_USES = 24
 
