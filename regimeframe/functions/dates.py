@@ -18,11 +18,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_month_start(ts: Column | str) -> Column:
-    """First day of the UTC calendar month of a timestamp, as a DATE."""
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar day of a timestamp, as a DATE."""
     micros = F.unix_micros(_col(ts))
     days = ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.trunc(F.date_from_unix_date(days), "month")
+    return F.date_from_unix_date(days)
+
+
+def utc_month_start(ts: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp, as a DATE."""
+    return F.trunc(utc_day(ts), "month")
+
+
+def days_between(later: Column, earlier: Column) -> Column:
+    """Days of 24 hours from one timestamp to another, fractions included."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(_MICROS_PER_DAY)
 
 
 def utc_timestamp(value: dt.datetime | dt.date) -> Column:

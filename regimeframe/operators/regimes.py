@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimeframe.config import ENTITY, PERIOD
+from regimeframe.config import ENTITY, PERIOD, REGIMES
 
 
 def regime_distribution(enriched: DataFrame) -> DataFrame:
@@ -71,6 +71,20 @@ def regime_by_group(enriched: DataFrame, economies: DataFrame) -> DataFrame:
     )
 
 
+def regime_mix_levels(enriched: DataFrame, economies: DataFrame) -> DataFrame:
+    """Months per regime at every level of economy kind, region and currency, up to the grand total.
+
+    ``totalled`` names the columns that a row adds up over, so that a null region is told apart
+    from all regions. Months are counted per entity before the join, as in :func:`regime_by_group`.
+    """
+    levels = ("kind", "region", "currency")
+    per_entity = enriched.groupBy(ENTITY).agg(*[F.count_if(F.col("regime") == r).alias(r.lower()) for r in REGIMES])
+    joined = per_entity.join(economies.select(ENTITY, *levels), ENTITY)
+    totalled = F.concat_ws(",", *[F.when(F.grouping(c) == 1, c) for c in levels])
+    counts = [F.sum(r.lower()).alias(r.lower()) for r in REGIMES]
+    return joined.cube(*levels).agg(totalled.alias("totalled"), F.count(F.lit(1)).alias("n_economies"), *counts)
+
+
 def regime_transitions(enriched: DataFrame) -> DataFrame:
     """Month-to-month regime changes over all entities: how often each regime follows another.
 

@@ -87,3 +87,21 @@ YIELD_CLOSES_MONTHLY_SQL = (
 SELECT entity_id, name, period, close FROM bar_ranked WHERE rn = 1
 """
 )
+
+FEED_OUTAGES_SQL = """
+WITH arrived AS (SELECT DISTINCT entity_id, source, loaded_at, seq FROM observations),
+marked AS (
+    SELECT *, coalesce(loaded_at - lag(loaded_at) OVER (PARTITION BY entity_id, source ORDER BY loaded_at, seq) > INTERVAL 1080 HOUR, false) AS starts
+    FROM arrived
+),
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY entity_id, source ORDER BY loaded_at, seq) AS number FROM marked
+),
+sessions AS (
+    SELECT entity_id, source, min(loaded_at) AS session_start, max(loaded_at) AS session_end, count(*) AS n_deliveries
+    FROM numbered GROUP BY entity_id, source, number
+)
+SELECT *, CAST(floor((epoch_us(session_start) - epoch_us(lag(session_end) OVER (PARTITION BY entity_id, source ORDER BY session_start)))
+                     / 86400e6) AS INTEGER) AS outage_days
+FROM sessions
+"""

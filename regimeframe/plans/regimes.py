@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimeframe.config import ENTITY, PERIOD, RegimeRules
-from regimeframe.operators import profile, regimes, revisions, windows
+from regimeframe.operators import inversions, momentum, profile, regimes, revisions, sensitivity, windows
 from regimeframe.operators.features import enrich_panel
 from regimeframe.plans.panel import current_regime_slice, enriched_from_tables, panel_from_tables
 from regimeframe.sources.tables import Tables
@@ -129,3 +129,25 @@ def regime_call_revisions(spark: SparkSession, root: str) -> DataFrame:
 def regime_synchrony(spark: SparkSession, root: str) -> DataFrame:
     """Which regime spells were local and which were shared by other economies."""
     return regimes.regime_synchrony(label_regimes_carried_growth(spark, root))
+
+
+def regime_mix_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Regime mix at every level of economy kind, region and currency."""
+    tables = Tables(spark, root)
+    return regimes.regime_mix_levels(enriched_from_tables(tables), tables.economies)
+
+
+def threshold_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How the regime history and today's calls change with the inflation and growth thresholds."""
+    return sensitivity.threshold_sensitivity(enriched_from_tables(Tables(spark, root)))
+
+
+def inversion_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a contraction followed each long inversion of the yield curve, and how soon."""
+    return inversions.inversion_warnings(enriched_from_tables(Tables(spark, root)))
+
+
+def market_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Day-by-day market series with a short and a long memory."""
+    tables = Tables(spark, root)
+    return momentum.market_momentum(tables.observations, tables.series_catalog)

@@ -221,3 +221,98 @@ SELECT entity_id, any_value(regime) AS regime, min(period) AS first_month, max(p
        max(share) AS share_peak, (list(period ORDER BY share DESC, period))[1] AS peak_month
 FROM spells GROUP BY entity_id, spell
 """
+
+REGIME_MIX_LEVELS_SQL = (
+    ENRICHED
+    + """
+SELECT x.kind, x.region, x.currency,
+       concat_ws(',', CASE WHEN grouping(x.kind) = 1 THEN 'kind' END, CASE WHEN grouping(x.region) = 1 THEN 'region' END,
+                 CASE WHEN grouping(x.currency) = 1 THEN 'currency' END) AS totalled,
+       sum(e.economies)::BIGINT AS n_economies, sum(e.deflation)::BIGINT AS deflation, sum(e.goldilocks)::BIGINT AS goldilocks,
+       sum(e.reflation)::BIGINT AS reflation, sum(e.stagflation)::BIGINT AS stagflation
+FROM (
+    SELECT entity_id, 1 AS economies, count(*) FILTER (regime = 'Deflation') AS deflation,
+           count(*) FILTER (regime = 'Goldilocks') AS goldilocks, count(*) FILTER (regime = 'Reflation') AS reflation,
+           count(*) FILTER (regime = 'Stagflation') AS stagflation
+    FROM enriched GROUP BY entity_id
+) e JOIN economies x ON x.entity_id = e.entity_id
+GROUP BY CUBE (x.kind, x.region, x.currency)
+"""
+)
+
+THRESHOLD_SENSITIVITY_SQL = (
+    ENRICHED
+    + """,
+grid AS (
+    SELECT i AS inflation_threshold, g AS growth_threshold
+    FROM unnest([1.5, 2.0, 2.5, 3.0, 3.5]::DOUBLE[]) a(i), unnest([-1.0, -0.5, 0.0, 0.5, 1.0]::DOUBLE[]) b(g)
+),
+called AS (
+    SELECT inflation_threshold, growth_threshold, regime AS usual,
+           period = max(period) OVER (PARTITION BY entity_id) AS is_current,
+           CASE
+               WHEN coalesce(spread_3m10y < CAST(-0.3 AS DOUBLE) AND unemp_delta > CAST(0.3 AS DOUBLE), false) THEN 'Deflation'
+               WHEN coalesce(gdp_yoy > growth_threshold, false)
+                   THEN CASE WHEN coalesce(cpi_yoy > inflation_threshold, false) THEN 'Reflation' ELSE 'Goldilocks' END
+               WHEN coalesce(cpi_yoy > inflation_threshold, false) THEN 'Stagflation'
+               ELSE 'Deflation'
+           END AS label
+    FROM enriched, grid
+)
+SELECT inflation_threshold, growth_threshold, count(*) FILTER (label = 'Deflation') AS deflation,
+       count(*) FILTER (label = 'Goldilocks') AS goldilocks, count(*) FILTER (label = 'Reflation') AS reflation,
+       count(*) FILTER (label = 'Stagflation') AS stagflation, count(*) FILTER (label <> usual) AS changed_months,
+       count(*) FILTER (label <> usual AND is_current) AS changed_current
+FROM called GROUP BY ALL
+"""
+)
+
+INVERSION_WARNINGS_SQL = (
+    ENRICHED
+    + """,
+ends AS (SELECT entity_id, max(period) AS panel_end FROM enriched GROUP BY entity_id),
+runs AS (
+    SELECT entity_id, period, period - to_months(CAST(row_number() OVER (PARTITION BY entity_id ORDER BY period) AS INTEGER)) AS run
+    FROM enriched WHERE inversion_flag = 1
+),
+episodes AS (
+    SELECT entity_id, min(period) AS first_month, max(period) AS last_month, CAST(count(*) AS INTEGER) AS n_months,
+           CAST(min(period) + INTERVAL 5 MONTH AS DATE) AS warning_month
+    FROM runs GROUP BY entity_id, run HAVING count(*) >= 6
+),
+followed AS (
+    SELECT e.*, (
+        SELECT min(x.period) FROM enriched x
+        WHERE x.entity_id = e.entity_id AND x.gdp_yoy < 0 AND x.period > e.warning_month
+          AND x.period <= e.warning_month + INTERVAL 24 MONTH
+    ) AS contraction_month
+    FROM episodes e
+)
+SELECT entity_id, first_month, last_month, n_months, warning_month, contraction_month,
+       CAST(date_diff('month', warning_month, contraction_month) AS INTEGER) AS lead_months,
+       CASE WHEN contraction_month IS NOT NULL THEN 'hit'
+            WHEN panel_end < warning_month + INTERVAL 24 MONTH THEN 'open' ELSE 'miss' END AS outcome
+FROM followed JOIN ends USING (entity_id)
+"""
+)
+
+# Each level written out as one weighted sum of all values so far.
+MARKET_MOMENTUM_SQL = """
+WITH ticks AS (
+    SELECT o.entity_id, c.name, epoch_us(o.obs_ts) / 86400e6 AS t, CAST(timezone('UTC', o.obs_ts) AS DATE) AS day,
+           arg_max(o.value, o.seq) AS value
+    FROM observations o JOIN series_catalog c ON c.series_id = o.series_id AND c.kind = 'market'
+    WHERE o.value IS NOT NULL AND NOT isnan(o.value) AND o.obs_ts >= TIMESTAMPTZ '1990-01-01 00:00:00+00'
+    GROUP BY ALL
+),
+placed AS (SELECT *, lag(t) OVER (PARTITION BY entity_id, name ORDER BY t) AS t_before FROM ticks),
+days AS (
+    SELECT entity_id, name, day, count(*) AS n_ticks, max(t) AS t, arg_max(value, t) AS value
+    FROM ticks GROUP BY entity_id, name, day
+)
+SELECT d.entity_id, d.name, d.day, any_value(d.n_ticks) AS n_ticks, any_value(d.value) AS value,
+       sum(p.value * (pow(0.5, (d.t - p.t) / 7) - coalesce(pow(0.5, (d.t - p.t_before) / 7), 0))) AS fast,
+       sum(p.value * (pow(0.5, (d.t - p.t) / 90) - coalesce(pow(0.5, (d.t - p.t_before) / 90), 0))) AS slow
+FROM days d JOIN placed p ON p.entity_id = d.entity_id AND p.name = d.name AND p.t <= d.t
+GROUP BY d.entity_id, d.name, d.day
+"""
