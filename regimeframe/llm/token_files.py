@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
 
     `sizes` holds the documents' numbers of ids; symbols from `first_rule` on stand for rules.
     """
-    symbols = np.append(ids.astype(np.int64), -1)
     end = len(ids)
+    symbols = np.append(ids.astype(np.int32), np.int32(-1))
     # Symbols stay in place and know their neighbours in the same document, so a round costs what it changes.
     after = np.arange(1, end + 2, dtype=np.int32)
     after[np.cumsum(sizes) - 1] = after[end] = end
@@ -43,29 +44,36 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
     before[after[:end]] = np.arange(end, dtype=np.int32)
     before[end] = end
     weight, marked = np.zeros(end + 1, dtype=np.int32), np.zeros(end + 1, dtype=bool)
-    rules: list[np.ndarray] = []
-    following = first_rule
+    rules: list[np.ndarray] = [np.zeros((0, 2), dtype=np.int32)]
+    following, mixer = first_rule, 0x9E3779B1
     # Where a pair may be frequent. Later that can only be next to new symbols, or where a frequent pair was left.
     open_at = np.flatnonzero(after[:end] != end)
     while len(open_at):
         left, right = symbols[open_at], symbols[after[open_at]]
-        slots = 1 << min(20, len(open_at).bit_length() + 1)
-        slot = (left * 0x9E3779B1 + right * 0x85EBCA6B >> 5) & (slots - 1)
-        often = np.bincount(slot, minlength=slots)[slot] >= LEAST_USES
-        common = open_at[often]
-        pairs, which, uses = np.unique(left[often] << 32 | right[often], return_inverse=True, return_counts=True)
-        chosen = uses >= LEAST_USES
-        if not chosen.any():
-            break
-        order = np.empty(len(uses), dtype=np.int32)
-        order[np.argsort(uses, kind="stable")] = np.arange(1, len(uses) + 1)
-        weight[common] = np.where(chosen, order, 0)[which]
-        # Of overlapping pairs the most frequent one is replaced; in a run of one pair, the first.
-        taken = (weight[common] > weight[before[common]]) & (weight[common] >= weight[after[common]])
-        kept, number = common[taken], np.cumsum(chosen) - 1 + following
-        left_over = common[(weight[common] > 0) & ~taken]
+        bits = max(8, len(open_at).bit_length())
+        mixed = (left.view(np.uint32) * np.uint32(mixer) ^ right.view(np.uint32)) * np.uint32(0x85EBCA6B)
+        slot = (mixed >> np.uint32(32 - bits)).astype(np.intp)
+        often = np.flatnonzero(np.bincount(slot, minlength=1 << bits)[slot] >= LEAST_USES)
+        common, left, right, slot = open_at[often], left[often], right[often], slot[often]
+        # Each slot counts one of its pairs; others wait for the next round, whose slots differ.
+        holder = np.zeros(1 << bits, dtype=np.int32)
+        holder[slot] = np.arange(len(slot), dtype=np.int32)
+        counted = (left[holder[slot]] == left) & (right[holder[slot]] == right)
+        mixer = mixer * 5 & 0xFFFFFFFF
+        uses = np.bincount(slot[counted], minlength=1 << bits)
+        chosen = np.flatnonzero(uses >= LEAST_USES)
+        chosen = chosen[np.argsort(uses[chosen], kind="stable")]
+        order = np.zeros(1 << bits, dtype=np.int32)
+        order[chosen] = np.arange(1, len(chosen) + 1)
+        # Of overlapping pairs the most frequent one is replaced; in a run of one pair, every second.
+        own = order[slot] * counted
+        weight[common] = own
+        earlier, place = weight[before[common]], np.arange(len(common))
+        second = (place - np.maximum.accumulate(np.where(own == earlier, 0, place))) % 2 == 1
+        taken = (own > 0) & (own >= earlier) & (own >= weight[after[common]]) & ~second
         weight[common] = 0
-        symbols[kept] = number[which[taken]]
+        kept, left_over = common[taken], common[~taken & ((own > 0) | ~counted)]
+        symbols[kept] = own[taken] + (following - 1)
         gone = after[kept]
         after[kept] = after[gone]
         before[after[kept]] = kept
@@ -76,11 +84,11 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_rule: int) -> tuple[np.nd
         open_at = np.flatnonzero(marked)
         marked[open_at] = False
         open_at = open_at[(symbols[open_at] >= 0) & (after[open_at] != end)]
-        rules.append(np.stack([pairs[chosen] >> 32, pairs[chosen] & 0xFFFFFFFF], axis=1))
-        following += int(chosen.sum())
+        rules.append(np.stack([left[holder[chosen]], right[holder[chosen]]], axis=1))
+        following += len(chosen)
     stays = symbols[:end] >= 0
     per_document = np.add.reduceat(stays, np.cumsum(sizes) - sizes, dtype=np.int64)
-    return np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), symbols[:end][stays], per_document
+    return np.concatenate(rules), symbols[:end][stays], per_document
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -98,14 +106,20 @@ def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """Ids that a run of symbols stands for."""
-    symbols = symbols.astype(np.int64)
-    while (ruled := symbols >= first_rule).any():
-        at = np.cumsum(1 + ruled) - 1 - ruled
-        longer = np.empty(len(symbols) + int(ruled.sum()), dtype=np.int64)
-        longer[at] = symbols
-        longer[at[ruled]], longer[at[ruled] + 1] = rules[symbols[ruled] - first_rule].T
-        symbols = longer
-    return symbols
+    # Rules use earlier rules only, so each is spelled out once.
+    spelled: list[list[int]] = []
+    for left, right in rules.tolist():
+        spelled.append((spelled[left - first_rule] if left >= first_rule else [left]) + (spelled[right - first_rule] if right >= first_rule else [right]))
+    flat = np.fromiter(chain.from_iterable(spelled), dtype=np.uint32)
+    lengths = np.array([len(ids) for ids in spelled], dtype=np.int64)
+    ruled = np.flatnonzero(symbols >= first_rule)
+    which = symbols[ruled].astype(np.int64) - first_rule
+    sizes = np.ones(len(symbols), dtype=np.int64)
+    sizes[ruled] = size = lengths[which]
+    found = np.repeat(symbols.astype(np.uint32), sizes)
+    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    found[np.repeat((np.cumsum(sizes) - sizes)[ruled], size) + inside] = flat[np.repeat((np.cumsum(lengths) - lengths)[which], size) + inside]
+    return found
 
 
 def write_token_files(docs: DataFrame, vocabulary: bytes, path: str, end_id: int) -> None:
@@ -162,14 +176,14 @@ def block_documents(row: dict, wanted: set[int] | None = None) -> Iterator[tuple
     With `wanted`, only those documents are expanded.
     """
     rules, symbols = _symbols(row)
-    starts = np.cumsum([0, *row["doc_symbols"]])
     offsets = np.cumsum([0, *row["doc_sizes"]])
-    whole = expand(symbols, rules, row["first_rule"]) if wanted is None else None
-    for k, doc_id in enumerate(row["doc_ids"]):
-        if whole is not None:
-            yield k, int(offsets[k]), whole[offsets[k] : offsets[k + 1]]
-        elif doc_id in wanted:
-            yield k, int(offsets[k]), expand(symbols[starts[k] : starts[k + 1]], rules, row["first_rule"])
+    chosen = np.array([wanted is None or doc_id in wanted for doc_id in row["doc_ids"]])
+    ids = expand(symbols[np.repeat(chosen, row["doc_symbols"])], rules, row["first_rule"])
+    done = 0
+    for k in np.flatnonzero(chosen).tolist():
+        size = row["doc_sizes"][k]
+        yield k, int(offsets[k]), ids[done : done + size]
+        done += size
 
 
 def read_token_files(blocks: DataFrame, wanted: list[int] | None = None, with_ids: bool = True) -> DataFrame:
