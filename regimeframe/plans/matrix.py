@@ -85,13 +85,17 @@ def standardize_by_entity(spark: SparkSession, root: str) -> DataFrame:
     return prepare.entity_statistics(prepare.kept_rows(enriched, features), features)
 
 
+def write_matrix(enriched: DataFrame, out: str, fit_before: dt.date | None = None) -> DataFrame:
+    """Build the matrix of a stored enriched panel and write it with its statistics to ``out``."""
+    matrix, scaling = build_matrix(enriched, prepare.present_features(enriched, MODEL_FEATURES), fit_before)
+    scaling.table(enriched.sparkSession).write.parquet(f"{out}/statistics")
+    return write_table(with_all_features(matrix), f"{out}/matrix")
+
+
 def feature_matrix(spark: SparkSession, root: str, out: str | None = None, fit_before: dt.date | None = None) -> DataFrame:
     """Build the matrix, keep its statistics table next to it and return the stored matrix."""
-    out = out or workspace(spark, "feature_matrix")
-    enriched, features = matrix_inputs(spark, root)
-    matrix, scaling = build_matrix(enriched, features, fit_before)
-    scaling.table(spark).write.parquet(f"{out}/statistics")
-    return write_table(with_all_features(matrix), f"{out}/matrix")
+    enriched, _ = matrix_inputs(spark, root)
+    return write_matrix(enriched, out or workspace(spark, "feature_matrix"), fit_before)
 
 
 def feature_matrix_build(spark: SparkSession, root: str) -> DataFrame:
