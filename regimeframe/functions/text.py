@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from regimeframe.functions.numeric import round_half_even
+
 # White-space characters removed from both ends of a text: tab, line feed, vertical tab, form
 # feed, carriage return, the information separators U+001C to U+001F, space, next line,
 # no-break space, Ogham space mark, the spaces U+2000 to U+200A, line and paragraph separators,
@@ -40,3 +42,13 @@ def json_field(document: Column | str, schema, field: str, default=None) -> Colu
     parsed = F.from_json(_col(document), schema)
     value = parsed[field]
     return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def decimal_text(value: Column | str, digits: int, signed: bool = False) -> Column:
+    """A number with a fixed count of decimals, optionally always with its sign; null stays null.
+
+    The value is rounded first, so the text never depends on how the formatter breaks ties, and
+    nothing prints as a negative zero.
+    """
+    rounded = round_half_even(_col(value), digits)
+    return F.when(rounded.isNotNull(), F.format_string(f"%{'+' * signed}.{digits}f", rounded))

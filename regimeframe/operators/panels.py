@@ -6,11 +6,11 @@ counts as high inflation for the regime label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regimeframe.config import ENTITY, PERIOD, YIELD_COLUMNS, PanelRules
-from regimeframe.functions import month_name_year, round_half_even, safe_number
+from regimeframe.functions import decimal_text, month_name_year, round_half_even, safe_number
 from regimeframe.operators.profile import latest_value
 from regimeframe.operators.rules import risk_level, threshold_signal
 from regimeframe.operators.windows import by_entity, carried, inversion_months
@@ -167,3 +167,27 @@ def indicator_snapshot(enriched: DataFrame) -> DataFrame:
         F.col("inversion_duration").cast("int"),
         r2("breakeven_gap"),
     )
+
+
+def headline_cards(summary: DataFrame) -> DataFrame:
+    """The texts at the top of an economy's dashboard: one row per card, in reading order.
+
+    ``change`` is the signed move over three months where the card shows one. A missing figure gives a null text.
+    """
+    def percent(column: str, digits: int) -> Column:
+        return F.concat(decimal_text(column, digits), F.lit("%"))
+
+    change = F.concat(decimal_text("unemp_change", 2, signed=True), F.lit(" points"))
+    cards = [
+        ("Regime", F.upper("current_regime"), None),
+        ("Real GDP growth", percent("gdp_yoy", 2), None),
+        ("Inflation", percent("cpi_yoy", 2), None),
+        ("Unemployment", percent("unemployment", 1), change),
+        ("3-month/10-year spread", percent("spread_3m10y", 2), None),
+        ("Recession probability", percent("recession_prob", 1), None),
+    ]
+    rows = [
+        F.struct(F.lit(k).alias("ordinal"), F.lit(name).alias("card"), reading.alias("reading"), (F.lit(None).cast("string") if moved is None else moved).alias("change"))
+        for k, (name, reading, moved) in enumerate(cards, 1)
+    ]
+    return summary.select(ENTITY, PERIOD, F.inline(F.array(*rows)))

@@ -59,3 +59,8 @@ def reading_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """How unusual each economy's current readings are, from stored summaries of all histories."""
     summaries = percentiles.history_summaries(enriched_from_tables(Tables(spark, root)))
     return percentiles.reading_percentiles(write_table(summaries, f"{workspace(spark, 'reading_percentiles')}/summaries"))
+
+
+def headline_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The headline texts of every economy's dashboard."""
+    return panels.headline_cards(_summary(spark, root))

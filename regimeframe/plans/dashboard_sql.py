@@ -112,3 +112,13 @@ SELECT entity_id, strftime(period, '%B %Y') AS date, """
     + ", CAST(inversion_flag AS INTEGER) AS inversion_flag, CAST(inversion_duration AS INTEGER) AS inversion_duration, "
     + f"coalesce({r('breakeven_gap', 2)}, CAST(0 AS DOUBLE)) AS breakeven_gap FROM snap"
 )
+
+HEADLINE_CARDS_SQL = f"""
+WITH panels AS ({ALL_PANELS_SQL})
+SELECT entity_id, period, unnest([1, 2, 3, 4, 5, 6]) AS ordinal,
+       unnest(['Regime', 'Real GDP growth', 'Inflation', 'Unemployment', '3-month/10-year spread', 'Recession probability']) AS card,
+       unnest([upper(current_regime), printf('%.2f%%', gdp_yoy), printf('%.2f%%', cpi_yoy), printf('%.1f%%', unemployment),
+               printf('%.2f%%', spread_3m10y), printf('%.1f%%', recession_prob)]) AS reading,
+       unnest([NULL, NULL, NULL, printf('%+.2f points', unemp_change), NULL, NULL]) AS change
+FROM panels
+"""

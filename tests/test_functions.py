@@ -8,7 +8,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from regimeframe.functions import count_char, month_name_year, round_half_even, strip_whitespace, utc_month_start
+from regimeframe.functions import count_char, decimal_text, month_name_year, round_half_even, strip_whitespace, utc_month_start
 
 EDGE_VALUES = [
     0.125, 0.135, 0.145, 2.675, 14.95, 14.96, 29.95, -0.125, -2.675, 0.5, 1.5, 2.5, 0.0, -0.0,
@@ -71,3 +71,13 @@ def test_json_field_with_default(spark):
     df = spark.createDataFrame([('{"cpi_yoy": 2.4}',), ('{"other": 1}',), ("not json",)], "doc string")
     got = [r.v for r in df.select(json_field("doc", "cpi_yoy double, other int", "cpi_yoy", 0.0).alias("v")).collect()]
     assert got == [2.4, 0.0, 0.0]
+
+
+def test_decimal_text_equals_python_formatting(spark):
+    values = [2.675, 0.125, -0.125, 0.3, -1.005, 12345678.9, 1e-9]
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "x double").select(
+        decimal_text("x", 2, signed=True).alias("signed"), decimal_text("x", 1).alias("plain")
+    )
+    got = rows.collect()
+    assert [r.signed for r in got] == [*[f"{v:+.2f}" for v in values], None]
+    assert [r.plain for r in got] == [*[f"{v:.1f}" for v in values], None]
