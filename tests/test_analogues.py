@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,20 @@ def test_distances_stay_within_the_tolerance(spark, rows, monkeypatch, tolerance
         assert (distances <= exact * tolerance + 1e-9).all() and (distances >= exact - 1e-9).all()
 
 
+def test_months_that_visit_every_ring_leave_in_small_batches():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(50, 3))
+    rings = [{"cell": c, "ring": r, "low": 0.0, "high": 9.0, "first": dt.date(1990, 1, 1)} for c in range(50) for r in range(8)]
+    n = 3_000
+    columns = {
+        "entity_id": pa.array(np.arange(n)), "period": pa.array([month(0)] * n), "until": pa.array([month(0)] * n),
+        "point": pa.array(list(rng.normal(size=(n, 3)))), "reached": pa.array(np.full(n, np.inf)),
+    }
+    visit = analogues._visitor(centres, rings, lambda bounds, _: np.flatnonzero(np.isfinite(bounds)))
+    sizes = [len(batch) for batch in visit(iter([pa.RecordBatch.from_pydict(columns)]))]
+    assert sum(sizes) == n * len(rings) and max(sizes) <= 100 * len(rings)
+
+
 def test_feature_without_values_stays_as_an_empty_column(spark, data_root):
     tables = Tables(spark, os.path.join(data_root, "sf0.001"))
     enriched = enriched_from_tables(tables).withColumn("recession_prob", F.lit(None).cast("double")).cache()
