@@ -15,6 +15,8 @@ from regimeframe.sources.tables import materialize
 _SEEN = ("obs_ts", "seq", "value")
 # Spans of 1, 2, 4 ... months; together they reach from the year 1800 to 2141.
 _SPAN_SIZES = 12
+# Observations and scored series in one task, on average. They are repeated for the spans there.
+TASK_ROWS = 200_000
 
 
 def _month_number(period: Column | str) -> Column:
@@ -38,6 +40,20 @@ def first_use(valid: DataFrame, times: DataFrame) -> DataFrame:
     return rows.withColumn("used_at", F.min("time").over(following)).where("name is not null and used_at is not null").select(ENTITY, "name", "used_at", *_SEEN)
 
 
+def latest_seen(asks: DataFrame, offers: DataFrame, tasks: int) -> DataFrame:
+    """The greatest ``seen`` offered to each score and series up to the time ``at``, of the months before its ``number``.
+
+    Rows are dealt by economy and series before they are repeated for every span size, so the repeated ones stay in their task.
+    """
+    rows = asks.unionByName(offers, allowMissingColumns=True).repartition(tasks, ENTITY, "name")
+    spans = rows.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(_SPAN_SIZES - 1))))
+    # Months 0 to n - 1 are one span for each binary digit 1 of n, and such spans have even numbers.
+    spans = spans.withColumn("span", F.expr(f"shiftright(number, size) - if({PERIOD} is null, 0, 1)")).where("span % 2 = 0")
+    so_far = Window.partitionBy(ENTITY, "name", "size", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    answers = spans.withColumn("seen", F.max("seen").over(so_far)).where(f"{PERIOD} is not null and seen is not null")
+    return answers.groupBy(ENTITY, PERIOD, "model_version", "scored_at", "name").agg(F.max("seen").alias("seen"))
+
+
 def known_inputs(
     scores: DataFrame, observations: DataFrame, catalog: DataFrame, start: dt.datetime | dt.date | None = START
 ) -> DataFrame:
@@ -56,16 +72,12 @@ def known_inputs(
     used = first_use(valid, calls.select(ENTITY, "scored_at").distinct())
     reduced = used.groupBy(ENTITY, "name", utc_month_start("obs_ts").alias("month"), "used_at").agg(best)
 
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(_SPAN_SIZES - 1))).alias("size")
-    offers = reduced.select(ENTITY, "name", F.col("used_at").alias("at"), "seen", _month_number("month").alias("number"), sizes)
-    # Months 0 to n - 1 are one span for each binary digit 1 of n, and such spans have even numbers.
-    offers = offers.withColumn("span", F.expr("shiftright(number, size)")).where("span % 2 = 0")
-    asks = calls.select("*", (_month_number(PERIOD) + 1).alias("number"), F.explode(F.array(*map(F.lit, names))).alias("name")).select("*", sizes)
-    asks = asks.withColumn("span", F.expr("shiftright(number, size) - 1")).where("span % 2 = 0")
-    rows = asks.withColumn("at", F.col("scored_at")).drop("number").unionByName(offers.drop("number"), allowMissingColumns=True)
-    so_far = Window.partitionBy(ENTITY, "name", "size", "span").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    answers = rows.withColumn("seen", F.max("seen").over(so_far)).where(f"{PERIOD} is not null and seen is not null")
-    found = materialize(answers.groupBy(ENTITY, PERIOD, "model_version", "scored_at", "name").agg(F.max("seen").alias("seen")))
+    offers = reduced.select(ENTITY, "name", F.col("used_at").alias("at"), "seen", _month_number("month").alias("number"))
+    asks = calls.select(
+        "*", F.col("scored_at").alias("at"), (_month_number(PERIOD) + 1).alias("number"), F.explode(F.array(*map(F.lit, names))).alias("name")
+    )
+    tasks = max(1, -(-(observations.count() + calls.count() * len(names)) // TASK_ROWS))
+    found = materialize(latest_seen(asks, offers, tasks))
 
     keys = [ENTITY, "name", "obs_ts"]
     known = found.select(ENTITY, PERIOD, "model_version", "name", "scored_at", F.col("seen.obs_ts").alias("obs_ts"), F.col("seen.value").alias("known_value"))

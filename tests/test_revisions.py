@@ -9,6 +9,7 @@ import random
 import duckdb
 import pytest
 
+from regimeframe.operators.audit import latest_seen
 from regimeframe.operators.revisions import call_revisions
 from regimeframe.plans.regimes import regime_call_revisions
 from regimeframe.sources.schemas import OBSERVATIONS
@@ -99,3 +100,18 @@ def test_landed_tables(spark, data_root, folder):
     entities = {row[0] for row in rows}
     result = regime_call_revisions(spark, root)
     compare(result.where(result.entity_id.isin(list(entities))), rows)
+
+
+def test_rows_are_repeated_for_spans_after_their_shuffle(spark):
+    asks = spark.createDataFrame(
+        [(1, dt.date(2020, 3, 1), "v1", utc(2020, 4, 1), utc(2020, 4, 1), 2643, "gdp_yoy")],
+        "entity_id long, period date, model_version string, scored_at timestamp, at timestamp, number int, name string",
+    )
+    offers = spark.createDataFrame(
+        [(1, "gdp_yoy", utc(2020, 4, day), (utc(2020, 2, 1), seq, 1.0), 2641) for day, seq in ((1, 5), (1, 7), (2, 9))],
+        "entity_id long, name string, at timestamp, seen struct<obs_ts: timestamp, seq: long, value: double>, number int",
+    )
+    found = latest_seen(asks, offers, 3)
+    assert [row.seen.seq for row in found.collect()] == [7]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
