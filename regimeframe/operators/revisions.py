@@ -17,6 +17,8 @@ from regimeframe.sources.tables import materialize
 
 # The panel columns that decide a label.
 LABEL_INPUTS = ("cpi_index", "unemployment", "gdp_yoy", "spread_3m10y")
+# Load events in one task, on average. Each becomes several sorted rows there, so stored size says little about memory.
+TASK_EVENTS = 100_000
 
 
 def load_events(valid: DataFrame) -> DataFrame:
@@ -34,6 +36,11 @@ def load_events(valid: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_entity(events: DataFrame) -> DataFrame:
+    """The events of whole economies together, in as many partitions as their number asks for."""
+    return events.repartition(max(1, -(-events.count() // TASK_EVENTS)), ENTITY)
+
+
 def first_refreshes(events: DataFrame) -> DataFrame:
     """Every calendar month with the first refresh whose panel spans it, and when its CPI level first came.
 
@@ -116,8 +123,9 @@ def call_revisions(
     first refresh, so no earlier panel is built again.
     """
     events = materialize(load_events(valid_observations(observations, catalog, start)))
-    first = first_labels(events, first_refreshes(events), rules)
-    cells = events.groupBy(ENTITY, PERIOD).agg(*[F.max(c)["value"].alias(c) for c in LABEL_INPUTS])
+    dealt = dealt_by_entity(events)
+    first = first_labels(events, first_refreshes(dealt), rules)
+    cells = dealt.groupBy(ENTITY, PERIOD).agg(*[F.max(c)["value"].alias(c) for c in LABEL_INPUTS])
     panel = yoy_change(fill_calendar(cells, list(LABEL_INPUTS)), (("cpi_index", "cpi_yoy"),))
     today = label_regimes(period_diff(panel), rules).select(ENTITY, PERIOD, F.col("regime").alias("current_regime"))
     changed = F.col("first_regime") != F.col("current_regime")

@@ -9,6 +9,7 @@ import random
 import duckdb
 import pytest
 
+from regimeframe.operators import revisions
 from regimeframe.operators.audit import latest_seen
 from regimeframe.operators.revisions import call_revisions
 from regimeframe.plans.regimes import regime_call_revisions
@@ -102,6 +103,14 @@ def test_landed_tables(spark, data_root, folder):
     compare(result.where(result.entity_id.isin(list(entities))), rows)
 
 
+def test_partitions_follow_the_number_of_events(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "TASK_EVENTS", 50)
+    events = spark.range(1_001).selectExpr("id % 90 as entity_id", "id")
+    dealt = revisions.dealt_by_entity(events)
+    parts = [{row.entity_id for row in part} for part in dealt.rdd.glom().collect()]
+    assert len(parts) == 21 and sum(map(len, parts)) == 90
+
+
 def test_rows_are_repeated_for_spans_after_their_shuffle(spark):
     asks = spark.createDataFrame(
         [(1, dt.date(2020, 3, 1), "v1", utc(2020, 4, 1), utc(2020, 4, 1), 2643, "gdp_yoy")],
