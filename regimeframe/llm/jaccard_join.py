@@ -7,6 +7,9 @@ transpose holds the overlap of every pair, but almost all of it can be ruled out
   If the n-gram columns are cut into more blocks than that, a linked pair agrees completely in
   at least one block. Documents that share no block content are never multiplied. Columns that
   very many documents share can be left out of the blocks, because that only removes differences.
+* Short texts that share a sentence can join into very large groups. There every set is first
+  compared by the parities of its members' counts in hashed slots: two sets differ in at least as
+  many members as parities. This takes a few bytes a text, and only pairs it leaves stay together.
 * Within the remaining groups the product runs block by block. Rare columns come first: a pair
   without overlap in them cannot reach the bound any more and is dropped.
 """
@@ -32,6 +35,9 @@ CLASS_GROWTH = 1.3
 # Limits of one product: documents in it and members of their sets, for each side.
 BLOCK_DOCUMENTS = 4096
 BLOCK_MEMBERS = 1_000_000
+# The same for comparisons of parities, which are much smaller than texts.
+PARITY_DOCUMENTS = 16_384
+PARITY_MEMBERS = 100_000_000
 # Block contents are gathered over texts of this many characters before they are shuffled.
 STEP_CHARS = 1 << 23
 # Columns are left out of the blocks if this many of about SAMPLE_ROWS documents have them. The
@@ -96,15 +102,25 @@ def _common_columns(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(counted.toPandas()["column"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def _parities(members: np.ndarray) -> bytes:
+    """One bit for each slot that says whether an odd number of members falls there; about one slot a member."""
+    slots = max(256, 1 << len(members).bit_length())
+    counts = np.bincount((members & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
 def _measure(words: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.zeros((3, len(batch)), dtype=np.uint64)
+            parities = []
             for k, hashed in enumerate(word_hashes(batch.column("text").to_pylist(), fold_case=True)):
                 members = shingle_hashes(hashed, words)
                 found[:, k] = len(members), members.sum(dtype=np.uint64), mix(members).sum(dtype=np.uint64)
+                parities.append(_parities(members))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, found.view(np.int64))], names=["doc_id", "n_shingles", "sum_1", "sum_2"]
+                [batch.column("doc_id"), *map(pa.array, found.view(np.int64)), pa.array(parities, pa.binary())],
+                names=["doc_id", "n_shingles", "sum_1", "sum_2", "parities"],
             )
 
     return measure
@@ -141,6 +157,35 @@ def _hold(words: int, percent: int, common: Broadcast):
     return hold
 
 
+def _near_pairs(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all documents whose parities allow a similarity of `percent`."""
+    order = np.argsort(sizes, kind="stable")
+    ids, sizes = ids[order], sizes[order]
+    # Larger sets have more slots, a multiple of the smallest number; they are folded to it.
+    words = min(map(len, parities)) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(parities[i], np.uint64).reshape(-1, words)) for i in order], axis=1)
+    lowest = np.searchsorted(sizes * 100, sizes * percent)
+    group = np.arange(len(ids))
+    for i, low in enumerate(lowest):
+        differing = np.bitwise_count(bits[:, low:i] ^ bits[:, i, None]).sum(axis=0, dtype=np.int64)
+        near = low + np.flatnonzero(differing * (100 + percent) <= (sizes[low:i] + sizes[i]) * (100 - percent))
+        joined, first = np.unique(group[near], return_index=True)
+        if len(joined):
+            group[i] = joined[0]
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+            yield from ((int(ids[i]), int(ids[j])) for j in near[first])
+
+
+def _compare_parities(percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        ids, sizes = (block.column(name).to_numpy() for name in ("doc_id", "n_shingles"))
+        found = np.array(list(_near_pairs(ids, sizes, block.column("parities").to_pylist(), percent)), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return compare
+
+
 def linked_pairs(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all documents of one block whose similarity reaches `percent`.
 
@@ -187,6 +232,46 @@ def _multiply(words: int, percent: int):
     return multiply
 
 
+def _chunked(sizes: DataFrame, documents: int, members: int) -> DataFrame:
+    """`component` and its number of `chunks` within the limits, from the `n_shingles` of its documents."""
+    groups = sizes.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"))
+    chunks = F.ceil(F.greatest(F.col("members") / documents, F.col("total") / members))
+    return staged(groups.withColumn("chunks", chunks), "candidate-groups")
+
+
+def _placed(sizes: DataFrame, groups: DataFrame, documents: int, members: int) -> DataFrame:
+    """The blocks of each document: one that small groups share, or all pairs of chunks with its own if its group is large."""
+    small = groups.where("chunks = 1").agg(F.sum("members"), F.sum("total")).first()
+    shared_blocks = max(ceil((small[0] or 0) / documents), ceil((small[1] or 0) / members), 1)
+    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    return (
+        sizes.join(groups, "component")
+        .select("id", "component", "chunks", chunk.alias("chunk"), other.alias("other"))
+        .select(
+            F.col("id").alias("doc_id"),
+            F.when(F.col("chunks") == 1, F.struct(F.lit(-1).cast("long").alias("group"), F.pmod(F.xxhash64("component"), F.lit(shared_blocks)).alias("i"), F.lit(0).cast("long").alias("j")))
+            .otherwise(F.struct(F.col("component").alias("group"), F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")))
+            .alias("block"),
+        )
+    )
+
+
+def _split_large_groups(sizes: DataFrame, groups: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """`sizes` with groups of more than one chunk split into those that parities leave together."""
+    large = groups.where("chunks > 1").select("component")
+    # Sizes of linked sets are in the same band or in neighbouring ones, so each band also gets the next one's sets.
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(101 / percent)))
+    bands = sizes.join(large, "component").select("id", "n_shingles", "component", F.explode(F.array(band, band - 1)).alias("band"))
+    bands = bands.select("id", "n_shingles", F.xxhash64("component", "band").alias("component"))
+    limits = PARITY_DOCUMENTS, PARITY_MEMBERS
+    placed = _placed(bands, _chunked(bands, *limits), *limits).distinct()
+    compared = measured.where("n_shingles > 0").select("doc_id", "n_shingles", "parities").join(placed, "doc_id")
+    near = connected_components(compared.groupBy("block").applyInArrow(_compare_parities(percent), "a long, b long"))
+    split = sizes.select("id", "n_shingles", F.col("component").alias("whole")).join(large.withColumnRenamed("component", "whole"), "whole").join(near, "id")
+    return staged(sizes.join(large, "component", "left_anti").unionByName(split.select("id", "component", "n_shingles")), "candidates")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of `percent` or more.
 
@@ -199,7 +284,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_columns(docs, words))
     texts = docs.select("doc_id", "text")
-    measured = staged(texts.mapInArrow(_measure(words), "doc_id long, n_shingles long, sum_1 long, sum_2 long"), "document-sets")
+    measured = staged(texts.mapInArrow(_measure(words), "doc_id long, n_shingles long, sum_1 long, sum_2 long, parities binary"), "document-sets")
     same = ["n_shingles", "sum_1", "sum_2"]
     sized = measured.where("n_shingles > 0 and doc_id is not null")
     copies = staged(sized.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "document-copies")
@@ -210,24 +295,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     # Each candidate group is multiplied within one block, or as pairs of chunks if it is large.
     sizes = candidates.join(copies.select(F.col("first_id").alias("id"), "n_shingles"), "id")
-    groups = sizes.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"))
-    chunks = F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_MEMBERS))
-    groups = staged(groups.withColumn("chunks", chunks), "candidate-groups")
-    small = groups.where("chunks = 1").agg(F.sum("members"), F.sum("total")).first()
-    shared_blocks = max(ceil((small[0] or 0) / BLOCK_DOCUMENTS), ceil((small[1] or 0) / BLOCK_MEMBERS), 1)
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    limits = BLOCK_DOCUMENTS, BLOCK_MEMBERS
+    groups = _chunked(sizes, *limits)
+    if not groups.where("chunks > 1").isEmpty():
+        sizes = _split_large_groups(sizes, groups, measured, percent)
+        groups = _chunked(sizes, *limits)
     # Only first copies are compared; the last join gives the others their first document's component.
-    placed = (
-        sizes.join(groups, "component")
-        .select("id", "component", "chunks", chunk.alias("chunk"), other.alias("other"))
-        .select(
-            F.col("id").alias("doc_id"),
-            F.when(F.col("chunks") == 1, F.struct(F.lit(-1).cast("long").alias("group"), F.pmod(F.xxhash64("component"), F.lit(shared_blocks)).alias("i"), F.lit(0).cast("long").alias("j")))
-            .otherwise(F.struct(F.col("component").alias("group"), F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")))
-            .alias("block"),
-        )
-    )
+    placed = _placed(sizes, groups, *limits)
     # The texts travel, because they are smaller than their sets. One shuffle serves both steps.
     members = texts.where("text is not null").join(placed, "doc_id").repartition("block").distinct()
     links = members.groupBy("block").applyInArrow(_multiply(words, percent), "a long, b long")

@@ -55,6 +55,40 @@ def test_large_groups_are_compared_in_chunks(spark, monkeypatch):
     assert got == expected_groups(texts, 3, 90)
 
 
+def test_texts_with_a_shared_sentence_are_not_sent_to_be_compared(spark, monkeypatch):
+    multiply = jaccard_join._multiply
+
+    def limited(words, percent):
+        whole = multiply(words, percent)
+
+        def checked(block):
+            assert len(block) <= 2, f"{len(block)} texts in one product"
+            return whole(block)
+
+        return checked
+
+    monkeypatch.setattr(jaccard_join, "_multiply", limited)
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard_join, "PARITY_DOCUMENTS", 32)
+    rng = random.Random(6)
+    shared = prose(1, 12)
+    texts = {k: f"{shared} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for k in range(150)}
+    texts[150] = texts[70] + " more"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 5, 80).collect()}
+    assert got == expected_groups(texts, 5, 80)
+    assert got[150][1] == 70
+
+
+def test_linked_sets_differ_in_few_parities():
+    rng = np.random.default_rng(1)
+    for size in [*range(5, 60), *range(60, 3000, 97)]:
+        members = rng.integers(1 << 64, size=size, dtype=np.uint64)
+        sets = [members, members[: -(-size * 80 // 100)], rng.integers(1 << 64, size=size, dtype=np.uint64)]
+        pairs = jaccard_join._near_pairs(np.arange(3), np.array([len(s) for s in sets]), [jaccard_join._parities(s) for s in sets], 80)
+        assert [sorted(pair) for pair in pairs] == [[0, 1]]
+
+
 def test_exact_copies_are_compared_once(spark, monkeypatch):
     multiply = jaccard_join._multiply
 
