panel_revision_merge: shuffle cells and panel rows fewer times

Symptom: Merging a batch into a 0.06 GB table of observations wrote 435 MB of shuffle data, about seven times the input.
Evidence: The event log showed the first stored panel being computed twice, once only to see whether it was empty, panel rows moving by month and then again by economy, and every row of a touched economy being compared although few months had changed.
Fix: A new table is written without the test for emptiness, cells are laid out by economy once for pivot and calendar, each winner carries its time stamp and number once, and only changed or new months are compared with the stored rows.
Effect: at 1 GB of input CPU 1411 -> 1001 s, shuffle 4.70 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.49 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4307 -> 4102 s, shuffle 29.31 -> 18.47 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 9.12 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 854 -> 1138 s, shuffle 4.17 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -108,10 +108,11 @@ def upsert(
     replaces and a lost executor recomputes from the checkpoint.
     """
     ensure_checkpoint_dir(spark)
-    if rows.isEmpty() and table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if exists and rows.isEmpty():
         return
     rows = rows.withColumn("bucket", bucket_of(bucket_key, buckets))
-    if table_exists(spark, path):
+    if exists:
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         current = spark.read.schema(rows.schema).parquet(path).filter(F.col("bucket").isin(touched))
         merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
