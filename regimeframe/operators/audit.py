inputs_known_at_scoring: reduce observations in place and search only late rows for revisions

Symptom: The audit of stored model calls wrote 430 MB of shuffle data for 0.066 GB of input.
Evidence: The event log showed 92 MB spent on a grouping that removed two rows in a hundred, and 86 MB on sending every observation once more to look up its latest value.
Fix: Observations are reduced by their month of loading, where they already lie. Only rows loaded after the first score are searched for revisions, since every score knew the earlier ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1285 -> 1073 s, shuffle 4.77 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 805 MB; at 6 GB of input CPU 5916 -> 5415 s, shuffle 30.22 -> 18.75 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 8.15 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1100 -> 1106 s, shuffle 4.43 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.36 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 570 -> 805 MB.

@@ -26,8 +26,8 @@ def _month_number(period: Column | str) -> Column:
 def first_use(valid: DataFrame, times: DataFrame) -> DataFrame:
     """Observations with ``used_at``: the first of their economy's ``times`` (scored_at) at or after they were loaded.
 
-    Both are laid out by month of loading, so a busy economy spreads over tasks. Each month also
-    gets one border row with the first time of later months.
+    Both are laid out by economy and ``month`` of loading, which is kept, so a busy economy spreads over tasks.
+    Each month also gets one border row with the first time of later months.
     """
     never = {name: F.lit(None).cast(kind) for name, kind in (("name", "string"), ("obs_ts", "timestamp"), ("seq", "long"), ("value", "double"))}
     loads = valid.select(ENTITY, utc_month_start("loaded_at").alias("month"), F.col("loaded_at").alias("at"), F.lit(None).cast("timestamp").alias("time"), "name", *_SEEN)
@@ -37,7 +37,7 @@ def first_use(valid: DataFrame, times: DataFrame) -> DataFrame:
     borders = months.select(ENTITY, "month", later.alias("time")).where("time is not null").select(ENTITY, "month", F.col("time").alias("at"), "time")
     rows = loads.unionByName(asked.union(borders).withColumns(never))
     following = Window.partitionBy(ENTITY, "month").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("used_at", F.min("time").over(following)).where("name is not null and used_at is not null").select(ENTITY, "name", "used_at", *_SEEN)
+    return rows.withColumn("used_at", F.min("time").over(following)).where("name is not null and used_at is not null").select(ENTITY, "month", "name", "used_at", *_SEEN)
 
 
 def latest_seen(asks: DataFrame, offers: DataFrame, tasks: int) -> DataFrame:
@@ -70,9 +70,10 @@ def known_inputs(
     names = [row.name for row in catalog_names(catalog).select("name").distinct().collect()]
     best = F.max(F.struct(*_SEEN)).alias("seen")
     used = first_use(valid, calls.select(ENTITY, "scored_at").distinct())
-    reduced = used.groupBy(ENTITY, "name", utc_month_start("obs_ts").alias("month"), "used_at").agg(best)
+    # Months of loading stay apart here, so the rows are reduced where they lie.
+    reduced = used.groupBy(ENTITY, "month", "name", utc_month_start("obs_ts").alias("observed"), "used_at").agg(best)
 
-    offers = reduced.select(ENTITY, "name", F.col("used_at").alias("at"), "seen", _month_number("month").alias("number"))
+    offers = reduced.select(ENTITY, "name", F.col("used_at").alias("at"), "seen", _month_number("observed").alias("number"))
     asks = calls.select(
         "*", F.col("scored_at").alias("at"), (_month_number(PERIOD) + 1).alias("number"), F.explode(F.array(*map(F.lit, names))).alias("name")
     )
@@ -80,9 +81,16 @@ def known_inputs(
     found = materialize(latest_seen(asks, offers, tasks))
 
     keys = [ENTITY, "name", "obs_ts"]
-    known = found.select(ENTITY, PERIOD, "model_version", "name", "scored_at", F.col("seen.obs_ts").alias("obs_ts"), F.col("seen.value").alias("known_value"))
-    today = valid.join(known.select(keys).distinct(), keys).groupBy(keys).agg(F.max_by("value", "seq").alias("latest_value"))
-    return known.join(today, keys).select(
+    known = found.where(F.col(ENTITY).isNotNull()).select(
+        ENTITY, PERIOD, "model_version", "name", "scored_at", "seen.obs_ts", F.col("seen.seq").alias("known_seq"), F.col("seen.value").alias("known_value")
+    )
+    # Every score knew what was loaded before the first of them, so only later rows can revise it.
+    first_score = calls.select(F.unix_micros(F.min("scored_at"))).first()[0]
+    later = valid.where(F.col("loaded_at") > F.timestamp_micros(F.lit(first_score).cast("long")))
+    revisions = later.groupBy(keys).agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
+    revised = F.col("known_seq").isNull() | (F.col("seq") > F.col("known_seq"))
+    latest = F.when(revised, F.col("value")).otherwise(F.col("known_value"))
+    return known.join(revisions, keys, "left").withColumn("latest_value", latest).select(
         ENTITY, PERIOD, "model_version", "name", "scored_at", "obs_ts", "known_value", "latest_value",
         (F.col("latest_value") != F.col("known_value")).alias("revised"),
     )
