op13_personal_data: search only texts that can hold an entity

Symptom: Finding personal data took 216 CPU seconds for 0.102 GB of input, nearly all in two stages.
Evidence: By the event log both stages are regular expressions over the texts. Each of the four patterns went through every text twice and built a row for every short number, although few texts hold an address or a long number.
Fix: A text is searched for a kind only if it has what every entity of that kind holds, such as an at sign or twelve digits in a row.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 987 -> 573 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 8687 -> 3251 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 93 -> 38 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 540 -> 376 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,6 +28,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What every entity of a kind holds; texts without it need no closer look.
+SIGNS = {
+    "email": "@",
+    "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){11}",
+    "phone": r"\+[0-9]",
+}
 TERM = "term"
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]"}
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
@@ -118,7 +125,9 @@ def _entities(text: Column, reach: int = 0) -> Column:
     """Valid matches of all patterns."""
 
     def of(kind: str) -> Column:
-        return F.filter(_matches(text, kind, F.lit(PATTERNS[kind]), reach), lambda m: _valid(kind, m["value"]))
+        searched = F.when(text.rlike(SIGNS[kind]), text).otherwise("")
+        matches = _let(searched, lambda text: _matches(text, kind, F.lit(PATTERNS[kind]), reach))
+        return F.filter(matches, lambda m: _valid(kind, m["value"]))
 
     return F.concat(*map(of, PATTERNS))
 

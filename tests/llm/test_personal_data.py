@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from regimeframe.llm.personal_data import Disclosure, find_personal_data, of_kind, sanitised, span_texts
+from regimeframe.llm.personal_data import SIGNS, Disclosure, find_personal_data, of_kind, sanitised, span_texts
 from tests.llm.conftest import prose
 
 
@@ -50,6 +50,16 @@ def test_entities_equal_plain_patterns(spark, odd_docs):
     assert [(row.doc_id, row.found) for row in rows] == [(row.doc_id, expected(texts[row.doc_id])) for row in rows]
 
 
+def test_texts_without_signs_of_an_entity_are_not_searched(spark):
+    texts = [None, "", "at 5 + 6 or 1.2.3, in 12 345 678 901", "a@b", "+1", "1.2.3.400", "4929 3483 8514 6307"]
+    # Made-up addresses and numbers of the shortest valid forms.
+    texts += ["a@b.c", "1.2.3.4", "000000000000", "+12345678 9"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [row.found for row in found.select("doc_id", span_texts(F.col("spans")).alias("found")).orderBy("doc_id").collect()] == [*map(expected, texts)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all(f", {sign})" in plan for sign in SIGNS.values())
+
+
 def test_long_runs_take_little_time(spark):
     texts = ["x" * 1_000_000, "1" * 1_000_000, "+1" + " " * 1_000_000, "7 " * 300_000, "a@b.co " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
